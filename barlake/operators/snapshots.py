@@ -163,6 +163,10 @@ def commit_rows(snapshots: DataFrame) -> DataFrame:
     ``n_points`` counts distinct item keys with at least one non-null field; an
     empty document commits with 0.
     """
-    kept_keys = F.transform(F.filter(F.map_entries("data"), _entry_has_value), lambda e: e["key"])
-    rows = snapshots.select("slot", "page", F.size(F.array_distinct(kept_keys)).cast("bigint").alias("n_points"))
-    return rows.distinct()
+    return snapshots.select("slot", "page", point_count(F.col("data")).alias("n_points")).distinct()
+
+
+def point_count(data):
+    """Distinct item keys of a parsed ``data`` map with at least one non-null field."""
+    kept_keys = F.transform(F.filter(F.map_entries(data), _entry_has_value), lambda e: e["key"])
+    return F.size(F.array_distinct(kept_keys)).cast("bigint")
