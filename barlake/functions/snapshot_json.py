@@ -96,8 +96,14 @@ def with_snapshot(df: DataFrame, body: str = "body", name: str = "snapshot") ->
     )
 
 
-def reject_reason(body: Column) -> Column:
-    """The first reason an answer is not a valid snapshot, or null when it is one."""
+def reject_reason(body: Column, valid: Column) -> Column:
+    """The first reason an answer is not a valid snapshot, or null when ``valid``.
+
+    ``valid`` is the answer's ``snapshot.valid``.  The reasons, in order:
+    ``no_body``, ``not_json``, ``not_snapshot`` (JSON, but no integer
+    timestamp and object data) and ``bad_item``.  The further readings run
+    only for answers already known to be invalid.
+    """
     envelope = F.from_json(body, ENVELOPE_SCHEMA, _PERMISSIVE)
     envelope_ok = (
         envelope[_CORRUPT].isNull()
@@ -105,10 +111,11 @@ def reject_reason(body: Column) -> Column:
         & envelope["data"].isNotNull()
     )
     return (
-        F.when(body.isNull(), F.lit("no_body"))
+        F.when(valid, F.lit(None).cast("string"))
+        .when(body.isNull(), F.lit("no_body"))
         .when(~is_json(body), F.lit("not_json"))
         .when(~F.coalesce(envelope_ok, F.lit(False)), F.lit("not_snapshot"))
-        .when(~parse_snapshot(body)["valid"], F.lit("bad_item"))
+        .otherwise(F.lit("bad_item"))
     )
 
 

@@ -44,7 +44,8 @@ def snapshot_rejects(feed: DataFrame) -> DataFrame:
     Reasons, in order: ``no_body``, ``not_json``, ``not_snapshot`` (JSON but no
     integer timestamp and object data) and ``bad_item``.
     """
-    rows = feed.select(*_ID, "status", reject_reason(F.col("body")).alias("reason"))
+    reason = reject_reason(F.col("body"), F.col("snapshot.valid"))
+    rows = parsed(feed).select(*_ID, "status", reason.alias("reason"))
     return rows.where(F.col("reason").isNotNull()).distinct()
 
 

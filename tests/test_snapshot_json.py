@@ -44,7 +44,9 @@ def feed(spark):
 def test_validity_and_reasons_match_model(feed):
     got = {
         r.response_id: (r.reason, r.valid)
-        for r in with_snapshot(feed).select("response_id", reject_reason(F.col("body")).alias("reason"), "snapshot.valid").collect()
+        for r in with_snapshot(feed)
+        .select("response_id", reject_reason(F.col("body"), F.col("snapshot.valid")).alias("reason"), "snapshot.valid")
+        .collect()
     }
     for i, body in enumerate(BODIES):
         reason, _, _ = classify(body)
