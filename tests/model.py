@@ -491,7 +491,8 @@ def slot_grid(d):
 
 def ledger_gaps(d):
     done = {(r["slot"], r["page"]) for r in table(d, "ingest_ledger")}
-    return [(s, p) for (s,) in slot_grid(d) for p in _pages(d) if (s, p) not in done]
+    pages = _pages(d)
+    return [(s, p) for (s,) in slot_grid(d) for p in pages if (s, p) not in done]
 
 
 def ingest_cursor(d):
