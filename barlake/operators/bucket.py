@@ -29,7 +29,7 @@ def clock_seq() -> int:
 
 
 def next_write_seq(stored: DataFrame | None) -> int:
-    """A ``write_seq`` above every stored one and no earlier than the clock."""
+    """A ``write_seq`` above every one in ``stored`` and no earlier than the clock."""
     seq = clock_seq()
     if stored is not None:
         top = stored.agg(F.max("write_seq")).first()[0]

@@ -133,9 +133,28 @@ def chosen_snapshots(feed: DataFrame) -> DataFrame:
     back is needed; copies of the chosen answer both pass and are harmless to
     every consumer, which merges or counts distinct keys.
     """
-    valid = parsed(feed).where(F.col("snapshot.valid")).select(
-        *_ID, "fetched_at", F.col("snapshot.timestamp").alias("timestamp"), F.col("snapshot.data").alias("data")
+    return latest_per_pair(typed_answers(feed).where(F.col("valid")))
+
+
+def typed_answers(feed: DataFrame) -> DataFrame:
+    """Every answer with its reading: ``response_id, slot, page, fetched_at, status, valid, reason, timestamp, data``.
+
+    ``reason`` is null for valid answers (see :func:`snapshot_rejects`).
+    """
+    reason = reject_reason(F.col("body"), F.col("snapshot.valid"))
+    return parsed(feed).select(
+        *_ID,
+        "fetched_at",
+        "status",
+        F.col("snapshot.valid").alias("valid"),
+        reason.alias("reason"),
+        F.col("snapshot.timestamp").alias("timestamp"),
+        F.col("snapshot.data").alias("data"),
     )
+
+
+def latest_per_pair(valid: DataFrame) -> DataFrame:
+    """Rows of ``valid`` answers with the latest ``(fetched_at, response_id)`` of their slot and page."""
     order = F.struct("fetched_at", "response_id")
     ranked = valid.withColumn("_latest", F.max(order).over(Window.partitionBy("slot", "page")))
     return ranked.where(order == F.col("_latest")).drop("_latest")

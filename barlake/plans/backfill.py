@@ -19,9 +19,16 @@ from pyspark.sql import functions as F
 from barlake.operators.bucket import next_write_seq, read_bucket, with_day, write_batch
 from barlake.operators.ledger import append_ledger, ledger_gaps, read_ledger
 from barlake.operators.points import merge_batch, merge_points
-from barlake.operators.snapshots import chosen_snapshots, commit_rows, points_of_snapshots, snapshot_rejects
+from barlake.operators.snapshots import (
+    chosen_snapshots,
+    commit_rows,
+    latest_per_pair,
+    points_of_snapshots,
+    typed_answers,
+)
 from barlake.schema import FIELDS, KEY
 from barlake.session import new_work_dir
+from barlake.sources.feed import spread_over_cores
 from barlake.sources.paths import path_exists
 
 
@@ -46,16 +53,28 @@ class BackfillReport:
     write_seq: int | None
     pairs_pending: int
     pairs_loaded: int
-    points_written: int
     rejected: int
 
 
 def seed_bucket(stored: DataFrame, bucket_dir: str) -> None:
     """Create a bucket folder holding the given stored rows as they are."""
-    rows = with_day(stored.select(*KEY, *FIELDS, "write_seq"))
+    rows = spread_over_cores(with_day(stored.select(*KEY, *FIELDS, "write_seq")), "day", "itemID")
     rows.sortWithinPartitions("day", *KEY).write.mode("errorifexists").partitionBy("day").parquet(bucket_dir)
 
 
+def run_write_seq(spark: SparkSession, ledger: DataFrame, bucket_dir: str, exact: bool) -> int:
+    """``write_seq`` for a run: above every committed write and no earlier than the clock.
+
+    Writers stamp points from the clock, so the clock and the ledger bound
+    every stored ``write_seq``.  ``exact`` also scans the bucket's
+    ``write_seq`` column, for buckets written by other means.
+    """
+    seq = next_write_seq(ledger)
+    if exact and path_exists(spark, bucket_dir):
+        seq = max(seq, next_write_seq(read_bucket(spark, bucket_dir)))
+    return seq
+
+
 def incremental_backfill(
     spark: SparkSession,
     feed: DataFrame,
@@ -64,10 +83,14 @@ def incremental_backfill(
     start: int,
     now: int,
     quarantine_dir: str | None = None,
+    exact_seq: bool = True,
     stop_after_points: bool = False,
 ) -> BackfillReport:
     """Load every pending slot and page of ``[start, now)`` from ``feed`` into ``bucket_dir``.
 
+    The pending answers are parsed once into a staging table in the work
+    folder; the choice of answer per pair is staged too, so the point write
+    and the ledger rows derive from one copy and cannot disagree.
     ``stop_after_points`` ends the run after the point write, as a crash
     before the ledger write would; it exists to exercise recovery.
     """
@@ -75,31 +98,33 @@ def incremental_backfill(
     pending = ledger_gaps(feed, ledger, start, now)
     first_slot, n_pending = pending.agg(F.min("slot"), F.count(F.lit(1))).first()
     if first_slot is None:
-        return BackfillReport(None, 0, 0, 0, 0)
+        return BackfillReport(None, 0, 0, 0)
+    seq = run_write_seq(spark, ledger, bucket_dir, exact_seq)
+
     # A literal lower bound reaches the feed scan; the semi-join keeps pending
     # pairs only and becomes a broadcast at run time when they are few.
     todo = feed.where(F.col("slot") >= F.lit(first_slot)).join(pending, ["slot", "page"], "left_semi")
-
-    stored = read_bucket(spark, bucket_dir) if path_exists(spark, bucket_dir) else None
-    seq = next_write_seq(stored)
-
-    staged_dir = new_work_dir(spark, "backfill-staged")
-    chosen_snapshots(todo).select("slot", "page", "timestamp", "data").write.parquet(staged_dir)
-    staged = spark.read.parquet(staged_dir)
-    loaded = staged.select("slot", "page").distinct().count()
+    typed_dir = new_work_dir(spark, "backfill-typed")
+    typed_answers(todo).write.parquet(typed_dir)
+    typed = spark.read.parquet(typed_dir)
 
     rejected = 0
     if quarantine_dir is not None:
-        snapshot_rejects(todo).withColumn("write_seq", F.lit(seq)).write.mode("append").parquet(quarantine_dir)
+        rejects = typed.where(F.col("reason").isNotNull()).select("response_id", "slot", "page", "status", "reason")
+        rejects.distinct().withColumn("write_seq", F.lit(seq)).write.mode("append").parquet(quarantine_dir)
         rejected = spark.read.parquet(quarantine_dir).where(F.col("write_seq") == F.lit(seq)).count()
+
+    chosen_dir = new_work_dir(spark, "backfill-chosen")
+    latest_per_pair(typed.where(F.col("valid"))).select("slot", "page", "timestamp", "data").write.parquet(chosen_dir)
+    chosen = spark.read.parquet(chosen_dir)
+    loaded = chosen.select("slot", "page").distinct().count()
     if loaded == 0:
-        return BackfillReport(None, int(n_pending), 0, 0, rejected)
+        return BackfillReport(None, int(n_pending), 0, rejected)
 
-    write_batch(points_of_snapshots(staged).select(*KEY, *FIELDS), bucket_dir, seq)
-    written = read_bucket(spark, bucket_dir).where(F.col("write_seq") == F.lit(seq)).count()
+    write_batch(points_of_snapshots(chosen).select(*KEY, *FIELDS), bucket_dir, seq)
     if not stop_after_points:
-        append_ledger(commit_rows(staged), ledger_dir, seq)
-    return BackfillReport(seq, int(n_pending), loaded, written, rejected)
+        append_ledger(commit_rows(chosen), ledger_dir, seq)
+    return BackfillReport(seq, int(n_pending), loaded, rejected)
 
 
 def read_merged(spark: SparkSession, bucket_dir: str) -> DataFrame:
