@@ -45,11 +45,29 @@ def with_day(points: DataFrame) -> DataFrame:
     return points.withColumn("day", utc_day(F.col("_time")))
 
 
+def clustered(points: DataFrame) -> DataFrame:
+    """Points range-partitioned by day, item and time.
+
+    Each task then holds a contiguous stretch of one or two days, so a write
+    adds about one file per task instead of one per task and day, and a
+    popular item's day is split by time across tasks.  Grouping by ``day``
+    plus the point key reuses this partitioning, so the merge before a write
+    adds no shuffle of its own.
+    """
+    return with_day(points).repartitionByRange("day", "itemID", "_time")
+
+
+def write_rows(rows: DataFrame, bucket_dir: str, mode: str = "append") -> None:
+    """Write stored rows, sorted by day and key inside each file, partitioned by day."""
+    rows.select(*STORED_COLUMNS, "day").sortWithinPartitions("day", *KEY).write.mode(mode).partitionBy(
+        "day"
+    ).parquet(bucket_dir)
+
+
 def write_batch(points: DataFrame, bucket_dir: str, write_seq: int) -> None:
     """Write points as one batch: shared keys merge to the larger value, empty points are dropped."""
-    rows = with_day(merge_batch(points).withColumn("write_seq", F.lit(write_seq)))
-    rows = rows.select(*STORED_COLUMNS, "day").sortWithinPartitions("day", *KEY)
-    rows.write.mode("append").partitionBy("day").parquet(bucket_dir)
+    merged = merge_batch(clustered(points.select(*KEY, *FIELDS)), by=("day",))
+    write_rows(merged.withColumn("write_seq", F.lit(write_seq)), bucket_dir)
 
 
 def read_bucket(spark: SparkSession, bucket_dir: str) -> DataFrame:
@@ -70,10 +88,8 @@ def compact(stored: DataFrame, target_dir: str) -> DataFrame:
     bucket gives the same merged points as reading the old one.  The source is
     left as it is.  Returns the new bucket's rows.
     """
-    merged = with_day(merge_points(stored.select(*STORED_COLUMNS), keep_seq=True))
-    merged.select(*STORED_COLUMNS, "day").sortWithinPartitions("day", *KEY).write.mode(
-        "errorifexists"
-    ).partitionBy("day").parquet(target_dir)
+    merged = merge_points(clustered(stored.select(*STORED_COLUMNS)), keep_seq=True, by=("day",))
+    write_rows(merged, target_dir, mode="errorifexists")
     return read_bucket(stored.sparkSession, target_dir).select(*STORED_COLUMNS)
 
 

@@ -45,28 +45,30 @@ def unusable_records(records: DataFrame) -> DataFrame:
     return records.select("record_id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def merge_batch(points: DataFrame) -> DataFrame:
+def merge_batch(points: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per key for points of a single write: each field takes its larger non-null value.
 
     Points whose fields are all null are dropped, as a store keeps no empty point.
+    ``by`` adds grouping columns that depend on the key only (such as ``day``).
     """
-    merged = points.groupBy(*KEY).agg(*[largest_value(f) for f in FIELDS])
+    merged = points.groupBy(*by, *KEY).agg(*[largest_value(f) for f in FIELDS])
     return merged.where(any_field_set())
 
 
-def merge_points(stored: DataFrame, keep_seq: bool = False) -> DataFrame:
+def merge_points(stored: DataFrame, keep_seq: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
     """Merge the rows of a bucket into one row per point.
 
     Per field, the non-null value from the row with the greatest ``write_seq``
     wins, ties to the larger value; points left with no field are dropped.
     With ``keep_seq`` the result also has ``write_seq``, the greatest among all
     rows of the point.  The aggregate is partial on the map side, so repeats are
-    combined before the shuffle.
+    combined before the shuffle.  ``by`` adds grouping columns that depend on
+    the key only (such as ``day``).
     """
     aggs = [latest_value(f) for f in FIELDS]
     if keep_seq:
         aggs.append(F.max("write_seq").alias("write_seq"))
-    return stored.groupBy(*KEY).agg(*aggs).where(any_field_set())
+    return stored.groupBy(*by, *KEY).agg(*aggs).where(any_field_set())
 
 
 def long_rows(points: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.operators.bucket import next_write_seq, read_bucket, with_day, write_batch
+from barlake.operators.bucket import clustered, next_write_seq, read_bucket, write_batch, write_rows
 from barlake.operators.ledger import append_ledger, ledger_gaps, read_ledger
 from barlake.operators.points import merge_batch, merge_points
 from barlake.operators.snapshots import (
@@ -28,7 +28,6 @@ from barlake.operators.snapshots import (
 )
 from barlake.schema import FIELDS, KEY
 from barlake.session import new_work_dir
-from barlake.sources.feed import spread_over_cores
 from barlake.sources.paths import path_exists
 
 
@@ -58,8 +57,7 @@ class BackfillReport:
 
 def seed_bucket(stored: DataFrame, bucket_dir: str) -> None:
     """Create a bucket folder holding the given stored rows as they are."""
-    rows = spread_over_cores(with_day(stored.select(*KEY, *FIELDS, "write_seq")), "day", "itemID")
-    rows.sortWithinPartitions("day", *KEY).write.mode("errorifexists").partitionBy("day").parquet(bucket_dir)
+    write_rows(clustered(stored.select(*KEY, *FIELDS, "write_seq")), bucket_dir, mode="errorifexists")
 
 
 def run_write_seq(spark: SparkSession, ledger: DataFrame, bucket_dir: str, exact: bool) -> int:

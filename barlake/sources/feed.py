@@ -62,18 +62,33 @@ def first_slot_at_or_after(start: int, now: int, step: int = SLOT_SECONDS) -> in
     return start + -(-(now - start) // step) * step
 
 
+# Grid slots generated per task when a grid is spread over the cluster.
+GRID_BLOCK = 4096
+
+
 def page_grid(pages: DataFrame, start: int, now: int, step: int = SLOT_SECONDS) -> DataFrame:
     """``slot, page`` for every grid slot and every page in ``pages``.
 
-    Each page row generates its slots with a sequence, so no join is needed;
-    the pages are spread over tasks before generating.
+    Each page expands to blocks of at most :data:`GRID_BLOCK` slots, the
+    blocks are spread round-robin over the cluster, and each task generates
+    its blocks' slots with a sequence, so a long grid over many pages is
+    built in parallel and without a join.
     """
     last = last_grid_slot(start, now, step)
     if last is None:
         schema = T.StructType([T.StructField("slot", T.LongType()), T.StructField("page", T.IntegerType())])
         return pages.sparkSession.createDataFrame([], schema)
-    slots = F.sequence(F.lit(start).cast("bigint"), F.lit(last).cast("bigint"), F.lit(step).cast("bigint"))
-    return pages.select(F.explode(slots).alias("slot"), F.col("page").cast("int").alias("page"))
+    n_slots = (last - start) // step + 1
+    n_blocks = -(-n_slots // GRID_BLOCK)
+    blocks = pages.select(
+        F.col("page").cast("int").alias("page"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_blocks - 1).cast("bigint"))).alias("block"),
+    )
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    blocks = blocks.repartition(cores)
+    first = F.lit(start).cast("bigint") + F.col("block") * F.lit(GRID_BLOCK * step).cast("bigint")
+    final = F.least(first + F.lit((GRID_BLOCK - 1) * step).cast("bigint"), F.lit(last).cast("bigint"))
+    return blocks.select(F.explode(F.sequence(first, final, F.lit(step).cast("bigint"))).alias("slot"), "page")
 
 
 def known_pages(*tables: DataFrame) -> DataFrame:

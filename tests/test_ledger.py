@@ -40,3 +40,12 @@ def test_a_slot_commits_only_when_every_page_has(spark):
     ledger = spark.createDataFrame([(C, 0, 0, 1), (C + 300, 0, 3, 1), (C + 300, 1, 3, 1)], LEDGER_SCHEMA)
     assert sorted(map(tuple, ledger_gaps(feed, ledger, C, C + 600).collect())) == [(C, 1)]
     assert ingest_cursor(feed, ledger, C, C + 600).collect()[0].cursor == C
+
+
+def test_long_grid_over_pages_is_exact(spark):
+    pages = spark.createDataFrame([(0,), (3,)], "page int")
+    from barlake.sources.feed import page_grid
+
+    got = sorted(map(tuple, page_grid(pages, C, C + 5000 * 300 + 1).collect()))
+    assert got == sorted((C + 300 * k, p) for k in range(5001) for p in (0, 3))
+    assert page_grid(pages, C, C).count() == 0
