@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from barlake.functions.timefn import utc_day
 from barlake.operators.points import merge_batch, merge_points
 from barlake.schema import FIELDS, KEY, STORED_SCHEMA
+from barlake.sources.feed import spread_over_cores
 
 STORED_COLUMNS = list(KEY) + list(FIELDS) + ["write_seq"]
 
@@ -76,9 +77,14 @@ def read_bucket(spark: SparkSession, bucket_dir: str) -> DataFrame:
 
 
 def read_points_table(spark: SparkSession, path: str) -> DataFrame:
-    """Stored rows of a points table: a bucket folder or a single Parquet file of stored rows."""
+    """Stored rows of a points table: a bucket folder or a single Parquet file of stored rows.
+
+    A table that scans as fewer partitions than the cluster has cores is
+    spread by point key, the partitioning the merge needs anyway.
+    """
     df = spark.read.parquet(path)
-    return df.select(*STORED_COLUMNS, *(["day"] if "day" in df.columns else []))
+    df = df.select(*STORED_COLUMNS, *(["day"] if "day" in df.columns else []))
+    return spread_over_cores(df, *KEY)
 
 
 def compact(stored: DataFrame, target_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.merge import any_field_set, largest_value, latest_value
@@ -71,9 +71,18 @@ def merge_points(stored: DataFrame, keep_seq: bool = False, by: tuple[str, ...]
     return stored.groupBy(*by, *KEY).agg(*aggs).where(any_field_set())
 
 
+def _field_values() -> Column:
+    """Generator of one ``(_field, _value)`` row per field.
+
+    A generator keeps its input's partitioning, so a merge followed by a pivot
+    back to wide rows shuffles once.
+    """
+    return F.inline(F.array(*[F.struct(F.lit(f).alias("_field"), F.col(f).alias("_value")) for f in FIELDS]))
+
+
 def long_rows(points: DataFrame) -> DataFrame:
     """One row per point and non-null field: ``KEY, _field, _value``."""
-    return points.unpivot(list(KEY), list(FIELDS), "_field", "_value").where(F.col("_value").isNotNull())
+    return points.select(*KEY, _field_values()).where(F.col("_value").isNotNull())
 
 
 def pivot_fields(long: DataFrame) -> DataFrame:
@@ -87,10 +96,16 @@ def replay_conflicts(stored: DataFrame) -> DataFrame:
     """Points and fields whose stored rows hold two or more distinct non-null values.
 
     Columns: ``KEY, _field, n_values`` and ``kept_value``, the value the merge keeps.
+    One pass over all rows finds, per point, the fields whose least and
+    greatest values differ; only the rows of those few points are then
+    counted value by value.
     """
-    values = stored.unpivot(list(KEY) + ["write_seq"], list(FIELDS), "_field", "_value").where(
-        F.col("_value").isNotNull()
+    spread = stored.groupBy(*KEY).agg(
+        F.greatest(*[(F.min(f) != F.max(f)) for f in FIELDS]).alias("conflict")
     )
+    conflicting = spread.where(F.col("conflict")).select(*KEY)
+    rows = stored.join(conflicting, list(KEY), "left_semi")
+    values = rows.select(*KEY, "write_seq", _field_values()).where(F.col("_value").isNotNull())
     per_field = values.groupBy(*KEY, "_field").agg(
         F.count_distinct("_value").alias("n_values"),
         F.max(F.struct("write_seq", "_value"))["_value"].alias("kept_value"),
