@@ -53,7 +53,7 @@ def latest_time(stored: DataFrame) -> dt.datetime | None:
 def bucket_now(stored: DataFrame) -> dt.datetime:
     """The *now* the bucket's own queries use: one second after its latest point."""
     top = latest_time(stored)
-    return (top.replace(microsecond=0) if top else utc_now()) + dt.timedelta(seconds=1)
+    return (top or utc_now()) + dt.timedelta(seconds=1)
 
 
 def series_history(

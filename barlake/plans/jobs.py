@@ -321,10 +321,10 @@ _MERGED_CTE = """merged AS (
   GROUP BY _measurement, itemID, _time
   HAVING coalesce(avgHighPrice, avgLowPrice, highPriceVolume, lowPriceVolume) IS NOT NULL
 ), bucket_now AS (
-  SELECT date_trunc('second', max(_time)) + INTERVAL 1 SECOND AS now FROM bucket_points
+  SELECT max(_time) + INTERVAL 1 SECOND AS now FROM bucket_points
 )"""
 _NOW_CTE = """bucket_now AS (
-  SELECT date_trunc('second', max(_time)) + INTERVAL 1 SECOND AS now FROM bucket_points
+  SELECT max(_time) + INTERVAL 1 SECOND AS now FROM bucket_points
 )"""
 
 MERGED_POINTS_SQL = f"WITH {_MERGED_CTE}\nSELECT _measurement, itemID, _time, {_FIELDS_SQL} FROM merged"
@@ -401,7 +401,7 @@ _WRITTEN_CTE = f"""written AS (
 WRITTEN_RECORDS_SQL = f"WITH {_WRITTEN_CTE}\nSELECT * FROM written"
 
 RECORDS_READBACK_SQL = f"""WITH {_WRITTEN_CTE}, written_now AS (
-  SELECT date_trunc('second', max(_time)) + INTERVAL 1 SECOND AS now FROM written
+  SELECT max(_time) + INTERVAL 1 SECOND AS now FROM written
 )
 SELECT _time, itemID, {_FIELDS_SQL} FROM written, written_now
 WHERE itemID = '2' AND _time >= now - INTERVAL 10 HOUR AND _time < now

@@ -2,8 +2,8 @@
 
 A transport turns a DataFrame of ``slot, page`` pairs into ``slot, page,
 status, body``.  The recorded transport answers from a table of earlier
-attempts; the HTTP transport calls the live feed from executors, one session
-per partition, with concurrency capped by the number of partitions.
+attempts; the HTTP transport calls the live feed from executors, with the
+number of parallel callers capped by the number of partitions.
 
 Fetching is a side effect that Spark may repeat when it recomputes a stage, so
 :func:`snapshot_fetch` writes the answers once and later steps read that copy.

@@ -91,8 +91,7 @@ def feed_now(d):
 
 
 def bucket_now(rows):
-    top = max(micros(r["_time"]) for r in rows)
-    return (top // 1_000_000) * 1_000_000 + 1_000_000
+    return max(micros(r["_time"]) for r in rows) + 1_000_000
 
 
 # Points.
@@ -187,7 +186,7 @@ def points_write(d):
 
 def records_write_readback(d):
     merged = _written_records(d)
-    now = (max(k[2] for k in merged) // 1_000_000) * 1_000_000 + 1_000_000
+    now = max(k[2] for k in merged) + 1_000_000
     lo = now - 10 * 3600 * 1_000_000
     rows = [(k[2], k[1], *v) for k, v in merged.items() if k[1] == "2" and lo <= k[2] < now]
     return sorted(rows, key=lambda r: r[0])

@@ -3,8 +3,11 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
+from barlake.plans import backfill
+
 from barlake.operators.ledger import read_ledger
 from barlake.plans.backfill import incremental_backfill, read_merged
 
@@ -56,11 +59,19 @@ def test_backfill_resumes_and_repeats_are_harmless(spark, work_dir):
     assert merged_rows(spark, bucket) == [("2", START, 11, None), ("2", START + 300, 13, 13), ("2", START + 900, 12, 8)]
 
 
-def test_stop_between_writes_then_rerun_equals_one_run(spark, work_dir):
+def test_stop_between_writes_then_rerun_equals_one_run(spark, work_dir, monkeypatch):
     f = feed(spark)
     incremental_backfill(spark, f, f"{work_dir}/b1", f"{work_dir}/l1", START, START + 1200)
-    incremental_backfill(spark, f, f"{work_dir}/b2", f"{work_dir}/l2", START, START + 1200, stop_after_points=True)
+
+    def crash(*args, **kwargs):
+        raise RuntimeError("stopped before the ledger write")
+
+    monkeypatch.setattr(backfill, "append_ledger", crash)
+    with pytest.raises(RuntimeError):
+        incremental_backfill(spark, f, f"{work_dir}/b2", f"{work_dir}/l2", START, START + 1200)
+    monkeypatch.undo()
     assert read_ledger(spark, f"{work_dir}/l2").count() == 0
+    assert read_merged(spark, f"{work_dir}/b2").count() > 0
     rerun = incremental_backfill(spark, f, f"{work_dir}/b2", f"{work_dir}/l2", START, START + 1200)
     assert rerun.pairs_loaded == 4
     assert merged_rows(spark, f"{work_dir}/b2") == merged_rows(spark, f"{work_dir}/b1")
