@@ -69,8 +69,13 @@ def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def points_from_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Wide point rows of the submitted records, microseconds kept."""
-    return pt.points_from_records(_records(spark, tables_dir), precision="us")
+    """Wide point rows of the submitted records, microseconds kept.
+
+    Records that give no point are reported, with the reason, to a new folder.
+    """
+    records = _records(spark, tables_dir)
+    pt.unusable_records(records).write.parquet(new_work_dir(spark, "unusable-records"))
+    return pt.points_from_records(records, precision="us")
 
 
 def time_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,8 +175,12 @@ def request_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history_request_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every stored history request answered in one job."""
+    """Every stored history request answered in one job.
+
+    Requests with unreadable bounds get no rows and are reported to a new folder.
+    """
     requests = spark.read.parquet(_table(tables_dir, "history_requests"))
+    hs.unreadable_requests(requests).write.parquet(new_work_dir(spark, "unreadable-requests"))
     return hs.history_request_batch(requests, _stored(spark, tables_dir))
 
 

@@ -25,6 +25,7 @@ def at(slot, extra):
 
 
 def feed(spark):
+    # Answers made up for the test, including an error page and a copied row.
     rows = [
         (1, START, 0, at(START, 5), 200, body(START, {"2": (10, 9, 1, 1)})),
         (2, START, 0, at(START, 9), 200, body(START, {"2": (11, None, 2, 0)})),

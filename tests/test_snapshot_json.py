@@ -7,6 +7,7 @@ from barlake.functions.snapshot_json import is_json_object, reject_reason, with_
 from barlake.operators import snapshots as sn
 from tests.model import classify
 
+# Feed bodies made up for the test; many are deliberately broken.
 ITEM = '{"avgHighPrice":180,"avgLowPrice":175,"highPriceVolume":1000,"lowPriceVolume":400}'
 BODIES = [
     '{"timestamp":1615188900,"data":{"2":' + ITEM + ',"6":{"avgHighPrice":null,"avgLowPrice":190000,"highPriceVolume":0,"lowPriceVolume":3}}}',

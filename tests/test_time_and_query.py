@@ -88,6 +88,7 @@ def test_empty_or_reversed_range_gives_no_rows(spark):
 
 def test_parameters_are_data(spark):
     t = dt.datetime(2024, 3, 1, tzinfo=UTC)
+    # An item id made up for the test that would change the query if pasted into its text.
     rows = [("itemData", "2' OR '1'='1", t, 1, 1, 1, 1, 1), ("itemData", "2", t, 2, 2, 2, 2, 1)]
     stored = spark.createDataFrame(
         rows, "_measurement string, itemID string, _time timestamp, avgHighPrice bigint, avgLowPrice bigint, "
