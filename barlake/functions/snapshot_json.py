@@ -21,6 +21,10 @@ _ITEM_STRUCT = "struct<" + ", ".join(f"{f}: bigint" for f in FIELDS) + ">"
 _CORRUPT = "_corrupt_record"
 _PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
 
+# Fast reading: every item value as a map of integers.  It fits any valid
+# document whose extra item keys also hold integers, and tells a missing
+# field key (absent from the map) from a null.
+FAST_SCHEMA = f"timestamp bigint, data map<string, map<string, bigint>>, {_CORRUPT} string"
 # Typed reading: a fraction, an exponent, a quoted number or a non-object item
 # does not fit and marks the record corrupt.
 TYPED_SCHEMA = f"timestamp bigint, data map<string, {_ITEM_STRUCT}>, {_CORRUPT} string"
@@ -43,8 +47,10 @@ def is_json(body: Column) -> Column:
 
 
 def _has_all_fields(item_keys: Column) -> Column:
-    wanted = F.array(*[F.lit(f) for f in FIELDS])
-    return F.size(F.array_intersect(F.map_keys(item_keys), wanted)) == len(FIELDS)
+    present = F.map_contains_key(item_keys, FIELDS[0])
+    for f in FIELDS[1:]:
+        present = present & F.map_contains_key(item_keys, f)
+    return present
 
 
 def _snapshot_from(typed: Column, keyed: Column, body: Column) -> Column:
@@ -75,25 +81,48 @@ def parse_snapshot(body: Column) -> Column:
     return _snapshot_from(typed, keyed, body)
 
 
+def _fields_of(item_map: Column) -> Column:
+    return F.struct(*[item_map[f].alias(f) for f in FIELDS])
+
+
 def with_snapshot(df: DataFrame, body: str = "body", name: str = "snapshot") -> DataFrame:
     """``df`` plus a ``snapshot`` column as :func:`parse_snapshot` gives it.
 
-    The two JSON readings run inside a generator.  Filters on their result stay
-    above it, so the optimizer cannot copy the parse into each predicate and
-    every body is parsed once per reading.
+    Each body is read once with :data:`FAST_SCHEMA`, which settles every
+    document except those it cannot fit (broken ones, and valid ones whose
+    extra item keys hold non-integers); only those are read again with the
+    typed and key readings.  The readings run inside generators, so filters
+    on their result stay above them and the optimizer cannot copy a parse
+    into each predicate.
     """
     b = F.col(body)
-    readings = F.array(
+    fast = df.select("*", F.inline_outer(F.array(F.struct(F.from_json(b, FAST_SCHEMA, _PERMISSIVE).alias("_fast")))))
+    fast_fits = F.col("_fast").isNotNull() & F.col("_fast")[_CORRUPT].isNull()
+    second = F.array(
         F.struct(
-            F.from_json(b, TYPED_SCHEMA, _PERMISSIVE).alias("_typed"),
-            F.from_json(b, ITEM_KEYS_SCHEMA).alias("_keyed"),
+            F.when(~fast_fits & b.isNotNull(), F.from_json(b, TYPED_SCHEMA, _PERMISSIVE)).alias("_typed"),
+            F.when(~fast_fits & b.isNotNull(), F.from_json(b, ITEM_KEYS_SCHEMA)).alias("_keyed"),
         )
     )
-    parsed = df.select("*", F.inline_outer(readings))
-    return parsed.select(
-        *[F.col(c) for c in df.columns],
-        _snapshot_from(F.col("_typed"), F.col("_keyed"), b).alias(name),
+    both = fast.select("*", F.inline_outer(second))
+
+    fast_data = F.col("_fast")["data"]
+    fast_valid = (
+        fast_fits
+        & F.col("_fast")["timestamp"].isNotNull()
+        & fast_data.isNotNull()
+        & F.coalesce(F.forall(F.map_values(fast_data), lambda m: F.coalesce(_has_all_fields(m), F.lit(False))), F.lit(False))
+    )
+    slow = _snapshot_from(F.col("_typed"), F.col("_keyed"), b)
+    valid = F.when(fast_fits, F.coalesce(fast_valid, F.lit(False))).otherwise(slow["valid"])
+    snapshot = F.struct(
+        valid.alias("valid"),
+        F.when(fast_fits, F.when(fast_valid, F.col("_fast")["timestamp"])).otherwise(slow["timestamp"]).alias("timestamp"),
+        F.when(fast_fits, F.when(fast_valid, F.transform_values(fast_data, lambda _k, m: _fields_of(m)))).otherwise(
+            slow["data"]
+        ).alias("data"),
     )
+    return both.select(*[F.col(c) for c in df.columns], snapshot.alias(name))
 
 
 def reject_reason(body: Column, valid: Column) -> Column:

@@ -33,6 +33,9 @@ BODIES = [
     '{"data":{"2":{"avgHighPrice":1,"avgLowPrice":2,"highPriceVolume":3,"lowPriceVolume":4},'
     '"2":{"avgHighPrice":5,"avgLowPrice":null,"highPriceVolume":7,"lowPriceVolume":8}},"timestamp":1}',
     None,
+    '{"data":{"2":{"avgHighPrice":1,"avgLowPrice":2,"highPriceVolume":3,"lowPriceVolume":4,"note":"late","age":1.5}},"timestamp":1}',
+    '{"data":{"2":null},"timestamp":1}',
+    '{"data":{"2":{"avgHighPrice":1,"avgLowPrice":2,"highPriceVolume":3,"lowPriceVolume":4,"more":{"a":[1]}}},"timestamp":1}',
 ]
 
 
@@ -70,6 +73,11 @@ def test_object_test_counts_error_objects_not_arrays(feed):
     assert 14 in got and 11 in got and 17 not in got and 18 not in got and 15 not in got and 21 not in got
 
 
+def test_extra_keys_of_any_type_are_ignored(feed):
+    rows = {r.response_id: r for r in sn.snapshot_explode(feed).where("response_id in (22, 24)").collect()}
+    assert {k: (r.avgHighPrice, r.lowPriceVolume) for k, r in rows.items()} == {22: (1, 4), 24: (1, 4)}
+
+
 def test_points_use_document_time_and_keep_nulls(feed):
     pts = sn.points_build(feed).where("response_id in (2, 4)").collect()
     assert {(r.response_id, int(r._time.timestamp())) for r in pts} == {(2, 1615189200), (4, 1)}
