@@ -7,7 +7,9 @@ keys are ignored.  Everything here is a built-in expression, so parsing runs
 inside the JVM on the executors that scan the feed.
 
 Spark's JSON reader keeps every entry of an object read as a map, so a key
-repeated in ``data`` gives one map entry per occurrence.
+repeated in ``data`` gives one map entry per occurrence.  Each body is read
+once with an integer-map schema; only bodies that reading cannot fit (broken
+ones, or valid ones whose extra item keys hold other types) are read again.
 """
 
 from __future__ import annotations
