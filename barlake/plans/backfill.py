@@ -82,15 +82,19 @@ def incremental_backfill(
     now: int,
     quarantine_dir: str | None = None,
     exact_seq: bool = True,
+    settle_seconds: int = 0,
 ) -> BackfillReport:
     """Load every pending slot and page of ``[start, now)`` from ``feed`` into ``bucket_dir``.
 
     The pending answers are parsed once into a staging table in the work
     folder; the choice of answer per pair is staged too, so the point write
     and the ledger rows derive from one copy and cannot disagree.
+    ``settle_seconds`` holds back the slots of the last seconds before
+    ``now``, whose answers may still be incomplete; they stay pending for a
+    later run.
     """
     ledger = read_ledger(spark, ledger_dir)
-    pending = ledger_gaps(feed, ledger, start, now)
+    pending = ledger_gaps(feed, ledger, start, now - settle_seconds)
     first_slot, n_pending = pending.agg(F.min("slot"), F.count(F.lit(1))).first()
     if first_slot is None:
         return BackfillReport(None, 0, 0, 0)

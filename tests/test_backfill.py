@@ -84,3 +84,10 @@ def test_split_backfill_equals_single(spark, work_dir):
     incremental_backfill(spark, f, f"{work_dir}/two", f"{work_dir}/l2", START, START + 600)
     incremental_backfill(spark, f, f"{work_dir}/two", f"{work_dir}/l2", START, START + 1200)
     assert merged_rows(spark, f"{work_dir}/two") == merged_rows(spark, f"{work_dir}/one")
+
+
+def test_settling_holds_back_recent_slots(spark, work_dir):
+    f = feed(spark)
+    report = incremental_backfill(spark, f, f"{work_dir}/b", f"{work_dir}/l", START, START + 1200, settle_seconds=600)
+    assert sorted(r.slot for r in read_ledger(spark, f"{work_dir}/l").collect()) == [START, START + 300]
+    assert report.pairs_loaded == 2
