@@ -76,15 +76,16 @@ def read_bucket(spark: SparkSession, bucket_dir: str) -> DataFrame:
     return spark.read.schema(STORED_SCHEMA).parquet(bucket_dir)
 
 
-def read_points_table(spark: SparkSession, path: str) -> DataFrame:
+def read_points_table(spark: SparkSession, path: str, for_merge: bool = False) -> DataFrame:
     """Stored rows of a points table: a bucket folder or a single Parquet file of stored rows.
 
-    A table that scans as fewer partitions than the cluster has cores is
-    spread by point key, the partitioning the merge needs anyway.
+    With ``for_merge``, a table that scans as fewer partitions than the
+    cluster has cores is spread by point key, the partitioning the merge
+    needs anyway, so the merge runs on every core.
     """
     df = spark.read.parquet(path)
     df = df.select(*STORED_COLUMNS, *(["day"] if "day" in df.columns else []))
-    return spread_over_cores(df, *KEY)
+    return spread_over_cores(df, *KEY) if for_merge else df
 
 
 def compact(stored: DataFrame, target_dir: str) -> DataFrame:

@@ -60,16 +60,29 @@ def seed_bucket(stored: DataFrame, bucket_dir: str) -> None:
     write_rows(clustered(stored.select(*KEY, *FIELDS, "write_seq")), bucket_dir, mode="errorifexists")
 
 
-def run_write_seq(spark: SparkSession, ledger: DataFrame, bucket_dir: str, exact: bool) -> int:
+def stored_points(spark: SparkSession, bucket_dir: str, base_points: DataFrame | None = None) -> DataFrame | None:
+    """Rows of a bucket: its folder (when written) on top of an optional read-only base table."""
+    layers = [base_points.select(*KEY, *FIELDS, "write_seq")] if base_points is not None else []
+    if path_exists(spark, bucket_dir):
+        layers.append(read_bucket(spark, bucket_dir).select(*KEY, *FIELDS, "write_seq"))
+    if not layers:
+        return None
+    rows = layers[0]
+    for layer in layers[1:]:
+        rows = rows.unionByName(layer)
+    return rows
+
+
+def run_write_seq(ledger: DataFrame, stored: DataFrame | None, exact: bool) -> int:
     """``write_seq`` for a run: above every committed write and no earlier than the clock.
 
     Writers stamp points from the clock, so the clock and the ledger bound
-    every stored ``write_seq``.  ``exact`` also scans the bucket's
+    every stored ``write_seq``.  ``exact`` also scans the stored rows'
     ``write_seq`` column, for buckets written by other means.
     """
     seq = next_write_seq(ledger)
-    if exact and path_exists(spark, bucket_dir):
-        seq = max(seq, next_write_seq(read_bucket(spark, bucket_dir)))
+    if exact and stored is not None:
+        seq = max(seq, next_write_seq(stored))
     return seq
 
 
@@ -83,9 +96,16 @@ def incremental_backfill(
     quarantine_dir: str | None = None,
     exact_seq: bool = True,
     settle_seconds: int = 0,
+    base_points: DataFrame | None = None,
+    base_ledger: DataFrame | None = None,
 ) -> BackfillReport:
     """Load every pending slot and page of ``[start, now)`` from ``feed`` into ``bucket_dir``.
 
+    ``base_points`` and ``base_ledger`` are earlier, read-only layers of the
+    same bucket and ledger (tables written by another loader, say): they
+    count as stored and committed, and new rows go to the folders only, so an
+    existing store is extended without being copied.
+
     The pending answers are parsed once into a staging table in the work
     folder; the choice of answer per pair is staged too, so the point write
     and the ledger rows derive from one copy and cannot disagree.
@@ -94,11 +114,13 @@ def incremental_backfill(
     later run.
     """
     ledger = read_ledger(spark, ledger_dir)
+    if base_ledger is not None:
+        ledger = ledger.unionByName(base_ledger.select(*ledger.columns))
     pending = ledger_gaps(feed, ledger, start, now - settle_seconds)
     first_slot, n_pending = pending.agg(F.min("slot"), F.count(F.lit(1))).first()
     if first_slot is None:
         return BackfillReport(None, 0, 0, 0)
-    seq = run_write_seq(spark, ledger, bucket_dir, exact_seq)
+    seq = run_write_seq(ledger, stored_points(spark, bucket_dir, base_points), exact_seq)
 
     # A literal lower bound reaches the feed scan; the semi-join keeps pending
     # pairs only and becomes a broadcast at run time when they are few.
@@ -125,6 +147,6 @@ def incremental_backfill(
     return BackfillReport(seq, int(n_pending), loaded, rejected)
 
 
-def read_merged(spark: SparkSession, bucket_dir: str) -> DataFrame:
-    """Merged points of a bucket folder."""
-    return merge_points(read_bucket(spark, bucket_dir).drop("day"))
+def read_merged(spark: SparkSession, bucket_dir: str, base_points: DataFrame | None = None) -> DataFrame:
+    """Merged points of a bucket folder, on top of an optional base table."""
+    return merge_points(stored_points(spark, bucket_dir, base_points))

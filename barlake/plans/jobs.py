@@ -18,7 +18,6 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barlake.functions.timefn import from_epoch
 from barlake.operators import bucket as bk
@@ -53,8 +52,8 @@ def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fd.read_feed(spark, _table(tables_dir, "feed_responses"))
 
 
-def _stored(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bk.read_points_table(spark, _table(tables_dir, "bucket_points"))
+def _stored(spark: SparkSession, tables_dir: str, for_merge: bool = True) -> DataFrame:
+    return bk.read_points_table(spark, _table(tables_dir, "bucket_points"), for_merge=for_merge)
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,40 +132,40 @@ def replay_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def range_relative(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rows of the last ten hours."""
-    stored = _stored(spark, tables_dir)
+    stored = _stored(spark, tables_dir, for_merge=False)
     return qy.range_relative(stored, RECENT_LOOKBACK, now=hs.bucket_now(stored)).drop("day")
 
 
 def range_absolute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rows from 00:10 to 12:10 UTC on 2024-03-01."""
-    return qy.range_absolute(_stored(spark, tables_dir), RANGE_START, RANGE_STOP).drop("day")
+    return qy.range_absolute(_stored(spark, tables_dir, for_merge=False), RANGE_START, RANGE_STOP).drop("day")
 
 
 def tag_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rows of items 2, 6 and 8."""
-    return qy.tag_filter(_stored(spark, tables_dir), TAG_VALUES).drop("day")
+    return qy.tag_filter(_stored(spark, tables_dir, for_merge=False), TAG_VALUES).drop("day")
 
 
 def keep_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rows projected to ``_time, itemID, avgHighPrice`` (``spread`` is absent)."""
-    return qy.keep_columns(_stored(spark, tables_dir), KEEP_LIST)
+    return qy.keep_columns(_stored(spark, tables_dir, for_merge=False), KEEP_LIST)
 
 
 def series_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item 2's merged points over the last seven days."""
-    stored = _stored(spark, tables_dir)
+    stored = _stored(spark, tables_dir, for_merge=False)
     return hs.series_history(stored, HISTORY_ITEM, HISTORY_LOOKBACK, now=hs.bucket_now(stored))
 
 
 def parameterized_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fixed history query with bucket, start ``-10h`` and item 2 bound as parameters."""
-    stored = _stored(spark, tables_dir)
+    stored = _stored(spark, tables_dir, for_merge=False)
     return hs.parameterized_query(spark, stored, HISTORY_ITEM, RECENT_LOOKBACK, now=hs.bucket_now(stored))
 
 
 def multi_series_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items 2, 6 and 8 of ``itemData`` from 00:10 to 12:10 UTC on 2024-03-01."""
-    return hs.multi_series_history(_stored(spark, tables_dir), TAG_VALUES, "itemData", RANGE_START, RANGE_STOP)
+    return hs.multi_series_history(_stored(spark, tables_dir, for_merge=False), TAG_VALUES, "itemData", RANGE_START, RANGE_STOP)
 
 
 def request_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -294,25 +293,26 @@ def ingest_cursor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Resume loading the feed into a working copy of the bucket and ledger; the merged bucket after the run."""
+    """Resume loading the feed on top of the stored bucket and ledger; the merged bucket after the run.
+
+    The stored tables are the bucket's and ledger's read-only base layers;
+    the run appends new points and ledger rows to fresh folders.
+    """
     feed = _feed(spark, tables_dir)
+    stored = _stored(spark, tables_dir, for_merge=False)
     bucket_dir = new_work_dir(spark, "bucket")
-    ledger_dir = new_work_dir(spark, "ledger")
-    bf.seed_bucket(_stored(spark, tables_dir), bucket_dir)
-    _copy_ledger(_ledger(spark, tables_dir), ledger_dir)
     bf.incremental_backfill(
-        spark, feed, bucket_dir, ledger_dir, FEED_START, fd.feed_now(feed),
+        spark,
+        feed,
+        bucket_dir,
+        new_work_dir(spark, "ledger"),
+        FEED_START,
+        fd.feed_now(feed),
         quarantine_dir=new_work_dir(spark, "quarantine"),
+        base_points=stored,
+        base_ledger=_ledger(spark, tables_dir),
     )
-    return bf.read_merged(spark, bucket_dir)
-
-
-def _copy_ledger(ledger: DataFrame, ledger_dir: str) -> None:
-    ledger.select(
-        F.col("slot").cast("bigint"), F.col("page").cast("int"), F.col("n_points").cast("bigint"),
-        F.col("write_seq").cast("bigint"),
-    ).write.mode("errorifexists").parquet(ledger_dir)
-
+    return bf.read_merged(spark, bucket_dir, base_points=stored)
 
 
 # Reference SQL for DuckDB over the same tables, registered as views under
