@@ -24,6 +24,7 @@ from barlake.operators import bucket as bk
 from barlake.operators import ledger as lg
 from barlake.operators import points as pt
 from barlake.operators import query as qy
+from barlake.operators import rollups as ru
 from barlake.operators import snapshots as sn
 from barlake.operators.outliers import price_outlier_flags as outlier_flags
 from barlake.plans import backfill as bf
@@ -42,6 +43,8 @@ RANGE_START = "2024-03-01T00:10:00Z"
 RANGE_STOP = "2024-03-01T12:10:00Z"
 TAG_VALUES = ("2", "6", "8")
 KEEP_LIST = ("_time", "itemID", "avgHighPrice", "spread")
+# A series is stale when its last point is this far behind its measurement's newest.
+STALE_AGE_SECONDS = 3600
 
 
 def _table(tables_dir: str, name: str) -> str:
@@ -188,6 +191,25 @@ def price_outlier_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outlier_flags(_stored(spark, tables_dir))
 
 
+# Reports over the merged bucket.
+
+
+def item_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily open, close, extreme prices and summed volumes per series and UTC day."""
+    merged = pt.merge_points(_stored(spark, tables_dir))
+    return ru.daily_bars(merged).select(*ru.DAILY_BAR_COLUMNS)
+
+
+def spread_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """High minus low price of every merged point where both sides traded."""
+    return ru.spreads(pt.merge_points(_stored(spark, tables_dir)))
+
+
+def stale_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series whose last point is an hour or more behind their measurement's newest point."""
+    return ru.stale_series(_stored(spark, tables_dir, for_merge=False), STALE_AGE_SECONDS)
+
+
 # The feed.
 
 
@@ -476,6 +498,42 @@ RECORDED_FETCH_SQL = """WITH grid AS (
 SELECT g.slot, p.page, a.status, a.body
 FROM grid g CROSS JOIN pages p LEFT JOIN last_attempt a ON a.slot = g.slot AND a.page = p.page"""
 
+DAILY_BARS_SQL = f"""WITH {_MERGED_CTE}
+SELECT _measurement, itemID, CAST(_time AS DATE) AS day, count(*) AS n_bars,
+  min(_time) AS first_time, max(_time) AS last_time,
+  arg_min(avgHighPrice, _time) FILTER (WHERE avgHighPrice IS NOT NULL) AS open_high_price,
+  arg_max(avgHighPrice, _time) FILTER (WHERE avgHighPrice IS NOT NULL) AS close_high_price,
+  max(avgHighPrice) AS max_high_price,
+  arg_min(avgLowPrice, _time) FILTER (WHERE avgLowPrice IS NOT NULL) AS open_low_price,
+  arg_max(avgLowPrice, _time) FILTER (WHERE avgLowPrice IS NOT NULL) AS close_low_price,
+  min(avgLowPrice) AS min_low_price,
+  sum(CAST(highPriceVolume AS HUGEINT)) AS high_volume,
+  sum(CAST(lowPriceVolume AS HUGEINT)) AS low_volume
+FROM merged
+GROUP BY _measurement, itemID, CAST(_time AS DATE)"""
+
+SPREADS_SQL = f"""WITH {_MERGED_CTE}
+SELECT _measurement, itemID, _time, avgHighPrice, avgLowPrice,
+  CAST(avgHighPrice AS HUGEINT) - CAST(avgLowPrice AS HUGEINT) AS spread,
+  CASE WHEN avgLowPrice <> 0 THEN
+    CAST(CAST(avgHighPrice AS HUGEINT) - CAST(avgLowPrice AS HUGEINT) AS DOUBLE) / CAST(avgLowPrice AS DOUBLE)
+  END AS spread_ratio
+FROM merged
+WHERE avgHighPrice IS NOT NULL AND avgLowPrice IS NOT NULL"""
+
+STALE_SERIES_SQL = """WITH last AS (
+  SELECT _measurement, itemID, max(_time) AS last_time
+  FROM bucket_points
+  WHERE coalesce(avgHighPrice, avgLowPrice, highPriceVolume, lowPriceVolume) IS NOT NULL
+  GROUP BY _measurement, itemID
+), newest AS (
+  SELECT _measurement, max(last_time) AS newest_time FROM last GROUP BY _measurement
+)
+SELECT _measurement, itemID, last_time, newest_time,
+  CAST(epoch_us(newest_time) - epoch_us(last_time) AS DOUBLE) / CAST(1000000 AS DOUBLE) AS lag_seconds
+FROM last JOIN newest USING (_measurement)
+WHERE epoch_us(newest_time) - epoch_us(last_time) >= CAST(3600 AS BIGINT) * 1000000"""
+
 REFERENCE_SQL = {
     "points_upsert": MERGED_POINTS_SQL,
     "pivot_fields": MERGED_POINTS_SQL,
@@ -499,4 +557,7 @@ REFERENCE_SQL = {
     "ledger_gaps": LEDGER_GAPS_SQL,
     "ingest_cursor": INGEST_CURSOR_SQL,
     "snapshot_fetch": RECORDED_FETCH_SQL,
+    "item_daily_bars": DAILY_BARS_SQL,
+    "spread_history": SPREADS_SQL,
+    "stale_items": STALE_SERIES_SQL,
 }

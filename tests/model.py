@@ -556,3 +556,56 @@ def stream_ingest(d):
 
 
 stream_raw_archive = snapshot_raw_table
+
+
+# Reports.
+
+
+def _utc_day(t_micros):
+    return (dt.datetime(1970, 1, 1, tzinfo=UTC) + dt.timedelta(microseconds=t_micros)).date()
+
+
+def item_daily_bars(d):
+    days = defaultdict(list)
+    for (m, item, t), v in merge_stored(table(d, "bucket_points")).items():
+        days[(m, item, _utc_day(t))].append((t, v))
+    out = []
+    for (m, item, day), pts in days.items():
+        pts.sort(key=lambda p: p[0])
+        high = [v[0] for _, v in pts if v[0] is not None]
+        low = [v[1] for _, v in pts if v[1] is not None]
+        high_vol = [v[2] for _, v in pts if v[2] is not None]
+        low_vol = [v[3] for _, v in pts if v[3] is not None]
+        out.append((
+            m, item, day, len(pts), pts[0][0], pts[-1][0],
+            high[0] if high else None, high[-1] if high else None, max(high) if high else None,
+            low[0] if low else None, low[-1] if low else None, min(low) if low else None,
+            sum(high_vol) if high_vol else None, sum(low_vol) if low_vol else None,
+        ))
+    return out
+
+
+def spread_history(d):
+    out = []
+    for (m, item, t), v in merge_stored(table(d, "bucket_points")).items():
+        high, low = v[0], v[1]
+        if high is not None and low is not None:
+            spread = high - low
+            out.append((m, item, t, high, low, spread, float(spread) / float(low) if low != 0 else None))
+    return out
+
+
+def stale_items(d, age_seconds=3600):
+    last = {}
+    for r in table(d, "bucket_points"):
+        if any(r[f] is not None for f in FIELDS):
+            key, t = (r["_measurement"], r["itemID"]), micros(r["_time"])
+            last[key] = max(last.get(key, t), t)
+    newest = {}
+    for (m, _), t in last.items():
+        newest[m] = max(newest.get(m, t), t)
+    return [
+        (m, item, t, newest[m], (newest[m] - t) / 1e6)
+        for (m, item), t in last.items()
+        if newest[m] - t >= age_seconds * 1_000_000
+    ]

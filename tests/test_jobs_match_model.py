@@ -16,7 +16,7 @@ JOBS = [
     "history_request_batch", "range_relative", "range_absolute", "tag_filter", "keep_columns",
     "multi_series_history", "snapshot_raw_table", "snapshot_parse", "snapshot_rejects",
     "snapshot_explode", "snapshot_keys", "snapshot_item_lookup", "points_build", "response_time_drift",
-    "duplicate_item_keys", "fetch_attempts",
+    "duplicate_item_keys", "fetch_attempts", "item_daily_bars", "spread_history", "stale_items",
 ]
 ORDERED = {"series_history", "parameterized_query", "snapshot_series_history", "records_write_readback"}
 

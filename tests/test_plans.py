@@ -41,3 +41,12 @@ def test_no_python_in_feed_jobs(spark, data_root):
     for name in ("feed_to_points", "snapshot_parse", "slot_commit_rows", "history_request_batch", "points_upsert"):
         text = plan(getattr(jobs, name)(spark, tables))
         assert "Python" not in text and "ArrowEval" not in text, name
+
+
+def test_reports_aggregate_partially_before_shuffling(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    for name in ("item_daily_bars", "stale_items"):
+        text = plan(getattr(jobs, name)(spark, tables))
+        assert "partial_" in text, name
+        assert "Python" not in text and "ArrowEval" not in text, name
+    assert "partial_sum" in plan(jobs.item_daily_bars(spark, tables))
