@@ -10,7 +10,7 @@ hash ``distinct`` on their narrow result rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.snapshot_json import is_json_object, item_entry, reject_reason, with_snapshot
@@ -128,12 +128,12 @@ def raw_table(feed: DataFrame) -> DataFrame:
 def chosen_snapshots(feed: DataFrame) -> DataFrame:
     """For each slot and page, its valid answer with the latest ``fetched_at``, then greatest ``response_id``.
 
-    ``response_id, slot, page, fetched_at, timestamp, data``.  The choice is a
-    window over the slot and page, so the feed is shuffled once and no join
-    back is needed; copies of the chosen answer both pass and are harmless to
-    every consumer, which merges or counts distinct keys.
+    One row per slot and page; see :func:`latest_per_pair` for how the
+    choice stays spread when one slot and page is fetched or copied very often.
     """
-    return latest_per_pair(typed_answers(feed).where(F.col("valid")))
+    return latest_per_pair(
+        typed_answers(feed).where(F.col("valid")), keep=("response_id", "fetched_at", "timestamp", "data")
+    ).select("response_id", "slot", "page", "fetched_at", "timestamp", "data")
 
 
 def typed_answers(feed: DataFrame) -> DataFrame:
@@ -153,11 +153,24 @@ def typed_answers(feed: DataFrame) -> DataFrame:
     )
 
 
-def latest_per_pair(valid: DataFrame) -> DataFrame:
-    """Rows of ``valid`` answers with the latest ``(fetched_at, response_id)`` of their slot and page."""
-    order = F.struct("fetched_at", "response_id")
-    ranked = valid.withColumn("_latest", F.max(order).over(Window.partitionBy("slot", "page")))
-    return ranked.where(order == F.col("_latest")).drop("_latest")
+def latest_per_pair(valid: DataFrame, keep: tuple[str, ...] | None = None) -> DataFrame:
+    """The row of ``valid`` answers with the latest ``(fetched_at, response_id)`` of each slot and page.
+
+    Columns: ``slot, page`` and ``keep`` (default: every other column).
+    Naming only the columns needed keeps the rows carried through the
+    aggregate narrow.
+
+    An aggregate, not a window: each task keeps only its best row per pair
+    before the shuffle, so the refetches and copies of one pair, however
+    many, reach the final task as at most one row per input split, and the
+    parse is not repeated for a join back.  Copies share ``response_id`` and
+    are equal, so which copy is kept does not matter.
+    """
+    rest = list(keep) if keep is not None else [c for c in valid.columns if c not in ("slot", "page")]
+    best = valid.groupBy("slot", "page").agg(
+        F.max_by(F.struct(*rest), F.struct("fetched_at", "response_id")).alias("_best")
+    )
+    return best.select("slot", "page", *[F.col("_best")[c].alias(c) for c in rest])
 
 
 def points_of_snapshots(snapshots: DataFrame) -> DataFrame:

@@ -136,7 +136,7 @@ def incremental_backfill(
         rejected = spark.read.parquet(quarantine_dir).where(F.col("write_seq") == F.lit(seq)).count()
 
     chosen_dir = new_work_dir(spark, "backfill-chosen")
-    latest_per_pair(typed.where(F.col("valid"))).select("slot", "page", "timestamp", "data").write.parquet(chosen_dir)
+    latest_per_pair(typed.where(F.col("valid")), keep=("timestamp", "data")).write.parquet(chosen_dir)
     chosen = spark.read.parquet(chosen_dir)
     loaded = chosen.select("slot", "page").distinct().count()
     if loaded == 0:

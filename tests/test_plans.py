@@ -50,3 +50,10 @@ def test_reports_aggregate_partially_before_shuffling(spark, data_root):
         assert "partial_" in text, name
         assert "Python" not in text and "ArrowEval" not in text, name
     assert "partial_sum" in plan(jobs.item_daily_bars(spark, tables))
+
+
+def test_answer_choice_combines_before_shuffling(spark, data_root):
+    # Refetches and copies of one slot and page are reduced in each task, never gathered in one.
+    text = plan(jobs.feed_to_points(spark, os.path.join(data_root, "sf0.001")))
+    assert "partial_max_by" in text
+    assert "Window" not in text
