@@ -1,7 +1,8 @@
-"""Reports over merged points: daily bars, bid-ask spreads and stale series.
+"""Reports over merged points: daily bars, bid-ask spreads, stale series and price moves.
 
-All three start from the merged bucket (one row per point, see
-:func:`barlake.operators.points.merge_points`), so replayed writes count once.
+Daily bars, spreads and price moves start from the merged bucket (one row
+per point, see :func:`barlake.operators.points.merge_points`), so replayed
+writes count once; stale series need no merge, as explained below.
 
 * :func:`daily_bars` rolls the five-minute bars of each item up to UTC days:
   first and last price of each side, the day's extremes and summed volumes.
@@ -15,6 +16,11 @@ All three start from the merged bucket (one row per point, see
   whether some write of it set a field, so it reads the stored rows without
   merging: a partial ``max`` per series, then a join to one row per
   measurement.
+* :func:`price_moves` compares each five-minute bar's prices with the same
+  item's bar one slot earlier.  The earlier bar is found by an equi-join on
+  the point key shifted by one slot, not a window per series, so a popular
+  item's bars stay spread over tasks by time; the current side keeps the
+  merge's partitioning and only the shifted side is shuffled.
 
 Volumes are summed as ``DECIMAL(38,0)`` and spreads taken as ``DECIMAL(20,0)``
 so no sum or difference of 64-bit values can overflow.
@@ -27,10 +33,13 @@ from pyspark.sql import functions as F
 
 from barlake.functions.merge import any_field_set
 from barlake.functions.timefn import utc_day
-from barlake.schema import ITEM_TAG
+from barlake.schema import BAR_MEASUREMENT, ITEM_TAG, SLOT_SECONDS
 
 SERIES = ("_measurement", ITEM_TAG)
 
+# The two price fields of a bar.
+PRICE_FIELDS = ("avgHighPrice", "avgLowPrice")
+
 DAILY_BAR_COLUMNS = (
     "_measurement", ITEM_TAG, "day", "n_bars", "first_time", "last_time",
     "open_high_price", "close_high_price", "max_high_price",
@@ -109,3 +118,34 @@ def stale_series(stored: DataFrame, age_seconds: int) -> DataFrame:
     return joined.where(lag_micros >= F.lit(age_seconds * 1_000_000)).select(
         *SERIES, "last_time", "newest_time", (lag_micros / F.lit(1_000_000.0)).alias("lag_seconds")
     )
+
+
+def price_moves(merged: DataFrame, min_move: float, measurement: str = BAR_MEASUREMENT) -> DataFrame:
+    """Bars whose price moved by at least ``min_move`` (a share) since the slot before.
+
+    Columns: ``_measurement, itemID, _time, _field, prev_value, _value, move``,
+    one row per bar and price field where both bars set the field and the
+    earlier value is not zero; ``move`` is ``(value - prev_value) / prev_value``.
+    """
+    bars = merged.where(F.col("_measurement") == F.lit(measurement)).select(*SERIES, "_time", *PRICE_FIELDS)
+    earlier = bars.select(
+        *SERIES,
+        (F.col("_time") + F.make_dt_interval(secs=F.lit(SLOT_SECONDS))).alias("_time"),
+        *[F.col(f).alias(f"prev_{f}") for f in PRICE_FIELDS],
+    )
+    pairs = bars.join(earlier, [*SERIES, "_time"])
+    per_field = pairs.select(
+        *SERIES,
+        "_time",
+        F.inline(F.array(*[
+            F.struct(F.lit(f).alias("_field"), F.col(f"prev_{f}").alias("prev_value"), F.col(f).alias("_value"))
+            for f in PRICE_FIELDS
+        ])),
+    )
+    valid = per_field.where(
+        F.col("_value").isNotNull() & F.col("prev_value").isNotNull() & (F.col("prev_value") != F.lit(0))
+    )
+    change = F.col("_value").cast("decimal(20,0)") - F.col("prev_value").cast("decimal(20,0)")
+    move = change.cast("double") / F.col("prev_value").cast("double")
+    scored = valid.select(*SERIES, "_time", "_field", "prev_value", "_value", move.alias("move"))
+    return scored.where(F.abs(F.col("move")) >= F.lit(float(min_move)))

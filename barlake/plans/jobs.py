@@ -45,6 +45,8 @@ TAG_VALUES = ("2", "6", "8")
 KEEP_LIST = ("_time", "itemID", "avgHighPrice", "spread")
 # A series is stale when its last point is this far behind its measurement's newest.
 STALE_AGE_SECONDS = 3600
+# A bar's price move from the slot before is reported from this share up.
+MIN_PRICE_MOVE = 0.25
 
 
 def _table(tables_dir: str, name: str) -> str:
@@ -210,6 +212,11 @@ def stale_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ru.stale_series(_stored(spark, tables_dir, for_merge=False), STALE_AGE_SECONDS)
 
 
+def price_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five-minute bars whose high or low price moved 25% or more since the item's bar one slot before."""
+    return ru.price_moves(pt.merge_points(_stored(spark, tables_dir)), MIN_PRICE_MOVE)
+
+
 # The feed.
 
 
@@ -534,6 +541,22 @@ SELECT _measurement, itemID, last_time, newest_time,
 FROM last JOIN newest USING (_measurement)
 WHERE epoch_us(newest_time) - epoch_us(last_time) >= CAST(3600 AS BIGINT) * 1000000"""
 
+PRICE_MOVES_SQL = f"""WITH {_MERGED_CTE}, bars AS (
+  SELECT _measurement, itemID, _time, 'avgHighPrice' AS _field, avgHighPrice AS _value
+  FROM merged WHERE _measurement = 'itemData' AND avgHighPrice IS NOT NULL
+  UNION ALL
+  SELECT _measurement, itemID, _time, 'avgLowPrice' AS _field, avgLowPrice AS _value
+  FROM merged WHERE _measurement = 'itemData' AND avgLowPrice IS NOT NULL
+), moves AS (
+  SELECT c._measurement, c.itemID, c._time, c._field, p._value AS prev_value, c._value,
+    CAST(CAST(c._value AS HUGEINT) - CAST(p._value AS HUGEINT) AS DOUBLE) / CAST(p._value AS DOUBLE) AS move
+  FROM bars c JOIN bars p
+    ON p._measurement = c._measurement AND p.itemID = c.itemID AND p._field = c._field
+    AND p._time = c._time - INTERVAL 300 SECOND
+  WHERE p._value <> 0
+)
+SELECT * FROM moves WHERE abs(move) >= 0.25"""
+
 REFERENCE_SQL = {
     "points_upsert": MERGED_POINTS_SQL,
     "pivot_fields": MERGED_POINTS_SQL,
@@ -560,4 +583,5 @@ REFERENCE_SQL = {
     "item_daily_bars": DAILY_BARS_SQL,
     "spread_history": SPREADS_SQL,
     "stale_items": STALE_SERIES_SQL,
+    "price_moves": PRICE_MOVES_SQL,
 }

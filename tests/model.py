@@ -609,3 +609,20 @@ def stale_items(d, age_seconds=3600):
         for (m, item), t in last.items()
         if newest[m] - t >= age_seconds * 1_000_000
     ]
+
+
+def price_moves(d, min_move=0.25):
+    merged = merge_stored(table(d, "bucket_points"))
+    out = []
+    for (m, item, t), v in merged.items():
+        if m != "itemData":
+            continue
+        prev = merged.get((m, item, t - 300 * 1_000_000))
+        if prev is None:
+            continue
+        for i, f in enumerate(("avgHighPrice", "avgLowPrice")):
+            if v[i] is not None and prev[i] is not None and prev[i] != 0:
+                move = float(v[i] - prev[i]) / float(prev[i])
+                if abs(move) >= min_move:
+                    out.append((m, item, t, f, prev[i], v[i], move))
+    return out

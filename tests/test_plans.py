@@ -45,7 +45,7 @@ def test_no_python_in_feed_jobs(spark, data_root):
 
 def test_reports_aggregate_partially_before_shuffling(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
-    for name in ("item_daily_bars", "stale_items"):
+    for name in ("item_daily_bars", "stale_items", "price_moves"):
         text = plan(getattr(jobs, name)(spark, tables))
         assert "partial_" in text, name
         assert "Python" not in text and "ArrowEval" not in text, name

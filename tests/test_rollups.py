@@ -85,3 +85,28 @@ def test_stale_series(spark):
     assert ru.stale_series(stored_rows(spark), age_seconds=86101).count() == 0
     everything = ru.stale_series(stored_rows(spark), age_seconds=0).collect()
     assert len(everything) == 4
+
+
+def test_price_moves(spark):
+    rows = [
+        # Item 2: +50% high at 00:05; at 00:10 the low side was zero one slot before.
+        (1, "itemData", "2", ts(DAY), 100, 0, 1, 1),
+        (1, "itemData", "2", ts(DAY + 300), 150, 80, 1, 1),
+        (1, "itemData", "2", ts(DAY + 600), 150, 20, 1, 1),
+        # A gap of two slots is not a move from the slot before.
+        (1, "itemData", "2", ts(DAY + 1200), 10, 20, 1, 1),
+        # Exactly -25% across midnight counts; the later write of the earlier bar is the one compared.
+        (1, "itemData", "6", ts(DAY + 86100), 400, None, 1, 1),
+        (2, "itemData", "6", ts(DAY + 86100), 200, None, None, None),
+        (1, "itemData", "6", ts(DAY + 86400), 150, 7, 1, 1),
+        # Trade prints are not bars.
+        (1, "itemPrice", "2", ts(DAY), 100, 100, 1, 1),
+        (1, "itemPrice", "2", ts(DAY + 300), 900, 900, 1, 1),
+    ]
+    moves = ru.price_moves(pt.merge_points(spark.createDataFrame(rows, SCHEMA)), 0.25)
+    got = {(r.itemID, micros(r._time) // 10**6 - DAY, r._field): (r.prev_value, r._value, r.move) for r in moves.collect()}
+    assert got == {
+        ("2", 300, "avgHighPrice"): (100, 150, 0.5),
+        ("2", 600, "avgLowPrice"): (80, 20, -0.75),
+        ("6", 86400, "avgHighPrice"): (200, 150, -0.25),
+    }
