@@ -17,10 +17,11 @@ writes count once; stale series need no merge, as explained below.
   merging: a partial ``max`` per series, then a join to one row per
   measurement.
 * :func:`price_moves` compares each five-minute bar's prices with the same
-  item's bar one slot earlier.  The earlier bar is found by an equi-join on
-  the point key shifted by one slot, not a window per series, so a popular
-  item's bars stay spread over tasks by time; the current side keeps the
-  merge's partitioning and only the shifted side is shuffled.
+  item's bar one slot earlier.  Each merged bar is sent out twice, once as
+  the current bar at its own time and once as the earlier bar of the slot
+  after, and the two meet in a group of at most two rows keyed by series and
+  time.  No window per series and no self-join: a popular item's bars stay
+  spread over tasks by time and the bucket is merged once.
 
 Volumes are summed as ``DECIMAL(38,0)`` and spreads taken as ``DECIMAL(20,0)``
 so no sum or difference of 64-bit values can overflow.
@@ -127,13 +128,17 @@ def price_moves(merged: DataFrame, min_move: float, measurement: str = BAR_MEASU
     one row per bar and price field where both bars set the field and the
     earlier value is not zero; ``move`` is ``(value - prev_value) / prev_value``.
     """
-    bars = merged.where(F.col("_measurement") == F.lit(measurement)).select(*SERIES, "_time", *PRICE_FIELDS)
-    earlier = bars.select(
-        *SERIES,
-        (F.col("_time") + F.make_dt_interval(secs=F.lit(SLOT_SECONDS))).alias("_time"),
-        *[F.col(f).alias(f"prev_{f}") for f in PRICE_FIELDS],
+    bars = merged.where(F.col("_measurement") == F.lit(measurement))
+    shift = F.make_dt_interval(secs=F.lit(SLOT_SECONDS))
+    roles = F.inline(F.array(
+        F.struct(F.col("_time").alias("_pair_time"), F.lit(False).alias("_earlier")),
+        F.struct((F.col("_time") + shift).alias("_pair_time"), F.lit(True).alias("_earlier")),
+    ))
+    sent = bars.select(*SERIES, *PRICE_FIELDS, roles)
+    pairs = sent.groupBy(*SERIES, F.col("_pair_time").alias("_time")).agg(
+        *[F.max(F.when(~F.col("_earlier"), F.col(f))).alias(f) for f in PRICE_FIELDS],
+        *[F.max(F.when(F.col("_earlier"), F.col(f))).alias(f"prev_{f}") for f in PRICE_FIELDS],
     )
-    pairs = bars.join(earlier, [*SERIES, "_time"])
     per_field = pairs.select(
         *SERIES,
         "_time",
