@@ -138,7 +138,7 @@ def incremental_backfill(
     chosen_dir = new_work_dir(spark, "backfill-chosen")
     latest_per_pair(typed.where(F.col("valid")), keep=("timestamp", "data")).write.parquet(chosen_dir)
     chosen = spark.read.parquet(chosen_dir)
-    loaded = chosen.select("slot", "page").distinct().count()
+    loaded = chosen.count()  # one row per slot and page
     if loaded == 0:
         return BackfillReport(None, int(n_pending), 0, rejected)
 
