@@ -57,3 +57,9 @@ def test_answer_choice_combines_before_shuffling(spark, data_root):
     text = plan(jobs.feed_to_points(spark, os.path.join(data_root, "sf0.001")))
     assert "partial_max_by" in text
     assert "Window" not in text
+
+
+def test_price_moves_need_no_join_or_window(spark, data_root):
+    # Each bar meets the bar one slot earlier in a group of at most two rows.
+    text = plan(jobs.price_moves(spark, os.path.join(data_root, "sf0.001")))
+    assert "Join" not in text and "Window" not in text
