@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm import embedding_links, language, packing, token_files, token_spans
+from barlake.llm import embedding_links, language, mixing, packing, pii, quality, secrets, token_files, token_spans
 from barlake.llm.tokens import BYTE_FILE, WORD_FILE, tokenizer_path
 from barlake.session import new_work_dir
 
@@ -45,3 +45,28 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into training sequences of at most 2048 tokens."""
     pieces = packing.pack_documents(_table(spark, tables_dir, "documents"), tokenizer_path(BYTE_FILE))
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix of all sources takes of every document."""
+    return mixing.mix(_table(spark, tables_dir, "documents")).drop("source")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures, quality and verdict of every document."""
+    return quality.score_documents(_table(spark, tables_dir, "documents"))
+
+
+def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of every document: counts by kind, a digest of the fixed kinds and all places."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "source")
+    found = secrets.find_secrets(docs, owner="source", repository="source").drop("text")
+    counts = [secrets.count_kind(F.col("secrets"), kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    base = F.filter("secrets", lambda x: x["kind"] != list(secrets.KINDS).index("mixed"))
+    return found.select("doc_id", *counts, F.sha2(secrets.listed(base), 256).alias("base_sha256"), secrets.listed(F.col("secrets")).alias("spans"))
+
+
+def private_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with personal data replaced by surrogates."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return pii.replace_personal_data(docs, key="documents")
