@@ -128,4 +128,4 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
     rows = files.mapInArrow(decode, "doc_id long, part int, part_start long, n_tokens long, ids binary")
-    return rows.join(parts, "part").select("doc_id", (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", "ids")
+    return rows.join(F.broadcast(parts), "part").select("doc_id", (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", "ids")
