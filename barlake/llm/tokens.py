@@ -21,7 +21,9 @@ BYTE_FILE = "byte_bpe_50k.json"
 REMEMBERED_WORDS = 600_000
 
 #: White space whose neighbours decide how a byte-level tokenizer cuts it.
-_MERGING_SPACE = re.compile("[ \n]{2}|[ \n]\\Z|[\t\v\f\r\x1c-\x1f\x85\xa0  -     　]")
+_MERGING_SPACE = (
+    "  ", "\n\n", " \n", "\n ", *"\t\v\f\r\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000", *map(chr, range(0x2000, 0x200B)),
+)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -57,14 +59,20 @@ class _Remembered(dict):
         super().__init__()
         self.tokenizer, self.prefix, self.lower = tokenizer, prefix, lower
         self.merge, self.letters = tokenizer.model.tokenize, _byte_letters()
+        self.start = prefix.translate(self.letters)
         self.tails = {tail: encode_whole(tokenizer, tail.decode()) for tail in _TAIL}
 
+    def _merged(self, letters: str) -> bytes:
+        return array("I", [token.id for token in self.merge(letters)]).tobytes()
+
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        if _LATIN.fullmatch(text):
+        if word.isalpha():
+            ids = self._merged(self.start + (text.lower() if self.lower else text))
+        elif _LATIN.fullmatch(text):
             text = self.prefix + (text.lower() if self.lower else text)
             letters = text.encode().decode("latin-1").translate(self.letters)
-            ids = array("I", [token.id for token in self.merge(letters)]).tobytes()
+            ids = self._merged(letters)
         elif word[-1:] in _TAIL and _LATIN.fullmatch(text, 0, len(text) - 1):
             ids = self[word[:-1]] + self.tails[word[-1:]]
         else:
@@ -104,7 +112,7 @@ class ByteEncoder:
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if _MERGING_SPACE.search(text):
+        if text[-1] in " \n" or any(space in text for space in _MERGING_SPACE):
             return encode_whole(self.tokenizer, text)
         parts: list[bytes] = []
         for line in text.encode().split(b"\n"):
