@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm import embedding_links, language, mixing, packing, pii, quality, secrets, token_files, token_spans
+from barlake.llm import embedding_links, language, mixing, packing, pii, quality, secrets, shingle_join, token_files, token_spans
 from barlake.llm.tokens import BYTE_FILE, WORD_FILE, tokenizer_path
 from barlake.session import new_work_dir
 
@@ -70,3 +70,8 @@ def private_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with personal data replaced by surrogates."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return pii.replace_personal_data(docs, key="documents")
+
+
+def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of near duplicates of every document: sets of five-word shingles at least 80% alike."""
+    return shingle_join.link_documents(_table(spark, tables_dir, "documents"))

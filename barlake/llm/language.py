@@ -28,7 +28,9 @@ SMOOTHING = 0.1
 #: Words a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 400_000
 #: Longer runs of letters are scored in parts of this length.
-LONGEST_WORD = 64
+LONGEST_WORD = 32
+#: Texts whose new words are scored together.
+TEXTS = 256
 
 _WORDS = re.compile(r"[^\W\d_]+")
 _START = "▁"
@@ -105,57 +107,85 @@ class Scorer:
 
     def __init__(self, model: Model) -> None:
         self.languages, self.prior, scored = model
-        self.known = {piece: [math.exp(x) for x in logs] for piece, logs in scored.items() if piece}
-        self.letter = [math.exp(x) for x in scored.get("", [])]
-        self.longest = max(map(len, self.known), default=1)
+        pieces = {piece: np.exp(logs) for piece, logs in scored.items() if piece}
+        nodes = {"": 0}
+        for piece in pieces:
+            for k in range(1, len(piece) + 1):
+                nodes.setdefault(piece[:k], len(nodes))
+        steps = sorted((nodes[prefix[:-1]] << 21 | ord(prefix[-1]), node) for prefix, node in nodes.items() if prefix)
+        self.steps, self.reached = np.array(steps or [(0, 0)], np.int64).T.copy()
+        self.chances = np.zeros((len(nodes), len(self.languages)))
+        for piece, chance in pieces.items():
+            self.chances[nodes[piece]] = chance
+        self.letter = np.exp(scored.get("", []))
         self.index: dict[str, int] = {}
         self.table = np.zeros((1024, len(self.languages)))
 
-    def word(self, word: str) -> list[float]:
-        """Log probability of a word by language, summed over all its segmentations.
+    def words(self, words: list[str]) -> np.ndarray:
+        """Log probability of each word by language, summed over all its segmentations.
 
-        A letter outside the vocabulary counts as a piece never seen.
+        A letter that is no piece counts as a piece never seen.
         """
-        total = [0.0] * len(self.languages)
-        for at in range(0, len(word), LONGEST_WORD):
-            text = (_START if not at else "") + word[at : at + LONGEST_WORD]
-            for lang, logs in enumerate(self._forward(text)):
-                total[lang] += logs
+        parts, owner = [], []
+        for k, word in enumerate(words):
+            for at in range(0, len(word), LONGEST_WORD):
+                parts.append((_START if not at else "") + word[at : at + LONGEST_WORD])
+                owner.append(k)
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+        order, total = np.argsort(sizes, kind="stable"), np.zeros((len(words), len(self.languages)))
+        for i in range(0, len(order), 8192):
+            rows = order[i : i + 8192]
+            np.add.at(total, np.array(owner)[rows], self._forward([parts[k] for k in rows], sizes[rows]))
         return total
 
-    def _forward(self, text: str) -> list[float]:
-        known, langs = self.known, range(len(self.languages))
-        ways = [[1.0] * len(langs)] + [[0.0] * len(langs) for _ in text]
-        for i in range(len(text)):
-            here = ways[i]
-            for j in range(i + 1, min(len(text), i + self.longest) + 1):
-                piece = known.get(text[i:j]) or (self.letter if j == i + 1 else None)
-                if piece:
-                    there = ways[j]
-                    for lang in langs:
-                        there[lang] += here[lang] * piece[lang]
-        return [math.log(max(way, 1e-300)) for way in ways[-1]]
-
-    def _at(self, word: str) -> int:
-        k = len(self.index)
-        if k == len(self.table):
-            self.table = np.concatenate((self.table, np.zeros_like(self.table)))
-        self.table[k] = self.word(word)
-        self.index[word] = k
-        return k
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language of a text and its probability among the learned ones."""
-        words = words_of(text)
-        if not words or not self.languages:
-            return UNKNOWN, 0.0
+    def _forward(self, parts: list[str], sizes: np.ndarray) -> np.ndarray:
+        """The forward pass, for all parts at once: ways[i] sums over the segmentations of the first i letters."""
+        longest = int(sizes.max())
+        letters = np.array(parts, f"<U{longest}").view("<u4").reshape(len(parts), longest).astype(np.int64)
+        ways = np.zeros((longest + 1, len(parts), len(self.languages)))
+        ways[0] = 1
+        for i in range(longest):
+            rows = np.flatnonzero(sizes > i)
+            node = np.zeros(len(rows), np.int64)
+            for j in range(i, longest):
+                inside = sizes[rows] > j
+                rows, node = rows[inside], node[inside]
+                step = node << 21 | letters[rows, j]
+                at = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+                known = self.steps[at] == step
+                if i == j:
+                    alone = ~known | (self.chances[self.reached[at], :1] == 0).ravel()
+                    ways[j + 1, rows[alone]] += ways[i, rows[alone]] * self.letter
+                rows, node = rows[known], self.reached[at[known]]
+                if not len(rows):
+                    break
+                ways[j + 1, rows] += ways[i, rows] * self.chances[node]
+        return np.log(np.maximum(ways[sizes, np.arange(len(parts))], 1e-300))
+
+    def _learn(self, words: set[str]) -> None:
         if len(self.index) > REMEMBERED_WORDS:
             self.index.clear()
-        index = self.index
-        rows = [index[w] if w in index else self._at(w) for w in words]
-        logs = self.table[rows].sum(axis=0) + self.prior
-        best = int(logs.argmax())
-        return self.languages[best], float(1 / np.exp(logs - logs[best]).sum())
+        fresh = [w for w in words if w not in self.index]
+        end = len(self.index) + len(fresh)
+        if end > len(self.table):
+            self.table = np.concatenate((self.table, np.zeros((end, len(self.languages)))))
+        self.table[len(self.index) : end] = self.words(fresh)
+        self.index.update(zip(fresh, range(len(self.index), end), strict=True))
+
+    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        """The likeliest language of each text and its probability among the learned ones."""
+        found = [words_of(text) if self.languages else [] for text in texts]
+        self._learn({word for words in found for word in words})
+        results = []
+        for words in found:
+            if not words:
+                results.append((UNKNOWN, 0.0))
+                continue
+            rows = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
+            logs = self.table[rows].sum(axis=0) + self.prior
+            best = int(logs.argmax())
+            results.append((self.languages[best], float(1 / np.exp(logs - logs[best]).sum())))
+        return results
 
 
 _scorers: dict[str, Scorer] = {}
@@ -180,7 +210,8 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scorer = _scorer(name, shared)
         for texts in batches:
-            yield pd.DataFrame([scorer.predict(t) for t in texts], columns=["lang_pred", "score"])
+            found = [row for i in range(0, len(texts), TEXTS) for row in scorer.predict(texts[i : i + TEXTS].tolist())]
+            yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
     found = docs.withColumn("lang_pred", predict("text"))
