@@ -8,7 +8,8 @@ last, and sets that are similar enough share a shingle among the first few of ea
    that are linked form a group, so a family of thousands costs one comparison a member.
 2. Matrix: a row for every shingle and group that has it, in the union of its members'
    prefixes.  How many of a set's prefix shingles a foreign group holds bounds its
-   overlap with any member; only groups that could hold a partner are opened.
+   overlap with any member; only groups that could hold a partner are opened.  Of two
+   groups, the members of the smaller one ask the larger.
 3. The pairs that remain are compared by their whole texts.
 
 Every link between sets of different groups is found, so the components are exact.
@@ -146,17 +147,19 @@ def link_documents(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     entries = entries.drop("first").join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
     entries = entries.withColumn("least", F.min("group").over(holders)).withColumn("most", F.max("group").over(holders))
     entries = kept(entries.where("least < most").drop("least", "most"))
+    members = entries.groupBy("group").agg(F.count_distinct("id").alias("members"))
+    entries = entries.join(members, "group").withColumn("group", F.struct("members", "group")).drop("members")
     matrix = entries.groupBy("shingle", F.col("group").alias("other")).agg(F.min("size").alias("low"), F.max("size").alias("high"))
     size = F.col("size")
     low, high = F.greatest("low", F.ceil(similarity * size / 100)), F.least("high", F.floor(100 * size / similarity))
-    overlap = entries.join(matrix, "shingle").where((F.col("group") != F.col("other")) & (low <= high))
+    overlap = entries.join(matrix, "shingle").where((F.col("group") < F.col("other")) & (low <= high))
     overlap = overlap.groupBy("id", "size", "other").agg(F.count("*").alias("held"), F.min(low).alias("low"), F.max(high).alias("high"))
     least = F.least(_shared_at_least(size, F.col("low"), similarity), _shared_at_least(size, F.col("high"), similarity))
     opened = overlap.where(F.col("held") >= least).select("id", "other")
 
     members = entries.select("shingle", F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("group").alias("other"))
     pairs = entries.join(opened, "id").select("shingle", F.col("id").alias("a"), "size", "other").join(members, ["shingle", "other"])
-    pairs = pairs.where("a < b").groupBy("a", "b", "size", "size_b").count()
+    pairs = pairs.groupBy("a", "b", "size", "size_b").count()
     pairs = pairs.where(F.col("count") >= _shared_at_least(size, F.col("size_b"), similarity))
     far = _linked(pairs, docs, similarity)
 
