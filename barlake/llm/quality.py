@@ -91,7 +91,7 @@ def measure(docs: DataFrame) -> DataFrame:
     total = F.aggregate(covered, F.lit(0).cast("long"), lambda a, b: a + b)
     rows = rows.withColumn("n_repeat_words", F.when(F.col("_repeats"), total).otherwise(F.lit(0).cast("long")))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
-    return rows.withColumn("base_failed", failed).drop(*(c for c in rows.columns if c.startswith("_")))
+    return rows.withColumn("base_failed", failed).drop("_text", "_words", "_lines", "_windows", "_repeats", "_ordered", "_starts")
 
 
 def _votes() -> Column:
