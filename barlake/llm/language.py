@@ -26,11 +26,11 @@ UNKNOWN = "und"
 #: Counts added to every piece of every language.
 SMOOTHING = 0.1
 #: Words a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 150_000
 #: Longer runs of letters are scored in parts of this length.
 LONGEST_WORD = 32
 #: Texts whose new words are scored together.
-TEXTS = 256
+TEXTS = 128
 
 _WORDS = re.compile(r"[^\W\d_]+")
 _START = "▁"
