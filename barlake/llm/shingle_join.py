@@ -94,6 +94,11 @@ def _signatures(docs: DataFrame, common: Broadcast, similarity: int) -> DataFram
     return docs.mapInArrow(sign, "doc_id long, size long, f1 long, f2 long, prefix array<long>")
 
 
+def sent_if_few(ids: DataFrame) -> DataFrame:
+    """Stored ids marked to be sent to every task if they are at most :data:`SENT_IDS`."""
+    return F.broadcast(ids) if ids.limit(SENT_IDS + 1).count() <= SENT_IDS else ids
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
     """Those pairs (a, b) whose whole texts are similar enough."""
 
@@ -112,8 +117,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
 
     pairs = kept(pairs.select("a", "b"))
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    few = len(ids.limit(SENT_IDS + 1).select(F.lit(1)).groupBy().count().where(f"count <= {SENT_IDS}").take(1)) > 0
-    texts = docs.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")
+    texts = docs.join(sent_if_few(kept(ids)), "doc_id", "left_semi")
     one, other = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
     return kept(pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"))
 
