@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm import mixing, packing, quality, secrets, shingle_join
+from barlake.llm.components import kept
 from barlake.llm.tokens import BYTE_FILE, tokenizer_path
 from barlake.session import new_work_dir
 from barlake.sources.paths import remove_path
@@ -32,10 +33,11 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest id.
 
-    Of rows that share a doc_id one stays; rows without one all stay.
+    Rows that share a doc_id count as one document and stay or go together; rows without
+    one all stay.
     """
-    first = shingle_join.link_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    copies = shingle_join.link_documents(docs).where("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(shingle_join.sent_if_few(kept(copies)), "doc_id", "left_anti")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
