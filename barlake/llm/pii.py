@@ -145,12 +145,12 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     ``key`` decides the surrogates: the same key gives the same ones in every run over the
     same rows.  A null text stays null with no entities, and texts without any stay as they
-    are.  Every row is kept; rows that repeat get the same text.
+    are.  Every row is kept; rows that repeat get the same text.  A column already called ``n_entities`` is replaced.
     """
     text = F.col("text").cast("string")
     hint = F.coalesce(text.rlike(HINT), F.lit(False))
     docs = docs.drop("n_entities")
-    scanned = kept(docs.where(hint).select("*", find_spans(text, PATTERN).alias("_found"), F.monotonically_increasing_id().alias("_row")))
+    scanned = kept(docs.where(hint).select(F.struct("*").alias("_doc"), find_spans(text, PATTERN).alias("_found"), F.monotonically_increasing_id().alias("_row")))
     hits = scanned.select("_row", F.explode("_found").alias("hit")).select("_row", "hit.*")
     hits = hits.withColumn("kind", _kind(F.col("value"))).withColumn("entity", _entity(F.col("kind"), F.col("value")))
     table = surrogates(hits.select("kind", "entity").distinct(), key)
@@ -158,6 +158,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     numbers = F.col("kind").isin("card", "phone")
     replacement = F.when(numbers, _in_form(F.col("value"), F.col("surrogate"))).otherwise(F.col("surrogate"))
     spans = hits.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("start", "end", replacement.alias("replacement")))).alias("_spans"))
-    replaced = scanned.join(spans, "_row").withColumn("text", rewrite_spans(text, F.col("_spans")))
-    replaced = replaced.select(*docs.columns, F.size("_spans").cast("long").alias("n_entities"))
+    replaced = scanned.join(spans, "_row").withColumn("_new", rewrite_spans(F.col("_doc.text").cast("string"), F.col("_spans")))
+    columns = [F.col("_new" if c == "text" else f"_doc.`{c}`").alias(c) for c in docs.columns]
+    replaced = replaced.select(*columns, F.size("_spans").cast("long").alias("n_entities"))
     return docs.where(~hint).withColumn("n_entities", F.lit(0).cast("long")).unionByName(replaced)

@@ -55,13 +55,13 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "sour
     :data:`KINDS`; owners and repositories are how many hold the same value (null is one
     of them).  ``docs`` needs ``text``; a null text has no secrets.  Every row is kept, and
     rows that repeat are scanned one by one.  A mixed string inside another finding is not
-    reported twice.
+    reported twice.  A column already called ``secrets`` is replaced.
     """
     text = F.col("text").cast("string")
     hint = F.coalesce(text.rlike("|".join(f"(?:{hint})" for hint in HINTS.values())), F.lit(False))
     docs = docs.drop("secrets")
-    scanned = kept(docs.where(hint).select("*", F.concat(*(_of_kind(text, kind) for kind in KINDS)).alias("_found"), F.monotonically_increasing_id().alias("_row")))
-    name = lambda c: F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit(""))
+    scanned = kept(docs.where(hint).select(F.struct("*").alias("_doc"), F.concat(*(_of_kind(text, kind) for kind in KINDS)).alias("_found"), F.monotonically_increasing_id().alias("_row")))
+    name = lambda c: F.coalesce(F.concat(F.lit("="), F.col("_doc")[c].cast("string")), F.lit(""))
     hits = scanned.select("_row", name(owner).alias("owner"), name(repository).alias("repository"), F.explode("_found").alias("hit"))
     places = hits.groupBy("hit.value", "owner", "repository").count()
     spread = places.groupBy("value").agg(
@@ -77,7 +77,7 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "sour
         "secrets", lambda y: (y["kind"] != mixed) & (y["start"] < x["end"]) & (x["start"] < y["end"])
     ))
     none = F.array().cast(_SECRETS)
-    scanned = scanned.join(secrets, "_row", "left").select(*docs.columns, F.coalesce(alone, none).alias("secrets"))
+    scanned = scanned.join(secrets, "_row", "left").select("_doc.*", F.coalesce(alone, none).alias("secrets"))
     return docs.where(~hint).withColumn("secrets", none).unionByName(scanned)
 
 
