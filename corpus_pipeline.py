@@ -19,15 +19,19 @@ from barlake.session import new_work_dir
 from barlake.sources.paths import remove_path
 
 
+#: Name of a helper column that no input should have.
+ROW = "_corpus_row"
+
+
 def _row() -> Column:
     """What tells rows apart; rows with the same id and text share it and are treated alike."""
-    return F.xxhash64("doc_id", F.col("text").isNull(), "text").alias("_row")
+    return F.xxhash64("doc_id", F.col("text").isNull(), "text").alias(ROW)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, among them null and empty texts."""
-    good = quality.score_documents(docs.select("text", _row()), keep=("_row",)).where("kept").select("_row")
-    return docs.withColumn("_row", _row()).join(good, "_row", "left_semi").drop("_row")
+    good = quality.score_documents(docs.select("text", _row()), keep=(ROW,)).where("kept").select(ROW)
+    return docs.withColumn(ROW, _row()).join(good, ROW, "left_semi").drop(ROW)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -52,9 +56,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     of it fits.  Texts without words add nothing and go.
     """
     taken = mixing.mix(docs.select(_row().alias("doc_id"), "source", "text")).where("size > 0")
-    copies = taken.groupBy(F.col("doc_id").alias("_row")).agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_copies"))
-    rows = docs.withColumn("_row", _row()).join(copies.where("_copies > 0"), "_row")
-    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    copies = taken.groupBy(F.col("doc_id").alias(ROW)).agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_corpus_copies"))
+    rows = docs.withColumn(ROW, _row()).join(copies.where("_corpus_copies > 0"), ROW)
+    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_corpus_copies"))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
