@@ -21,7 +21,8 @@ from barlake.schema import FIELDS
 
 _ITEM_STRUCT = "struct<" + ", ".join(f"{f}: bigint" for f in FIELDS) + ">"
 _CORRUPT = "_corrupt_record"
-_PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_STRICT = {"allowSingleQuotes": "false"}
+_PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, **_STRICT}
 
 # Fast reading: every item value as a map of integers.  It fits any valid
 # document whose extra item keys also hold integers, and tells a missing
@@ -38,14 +39,26 @@ ENVELOPE_SCHEMA = f"timestamp bigint, data map<string, string>, {_CORRUPT} strin
 REJECT_REASONS = ("no_body", "not_json", "not_snapshot", "bad_item")
 
 
+def is_one_value(body: Column) -> Column:
+    """True when ``body`` is a single JSON value with nothing after it.
+
+    Spark's readers stop after the first value.  Inside brackets, alone and before
+    another element, a second value, trailing text or a closing bracket changes the count.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
+    followed = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]")))
+    return F.coalesce((alone == 1) & (followed == 2), F.lit(False))
+
+
 def is_json_object(body: Column) -> Column:
-    """True when ``body`` parses as a single JSON object, whatever its keys."""
-    return F.json_object_keys(body).isNotNull()
+    """True when ``body`` is a single JSON object, whatever its keys."""
+    strict = F.from_json(body, f"timestamp string, {_CORRUPT} string", _PERMISSIVE)
+    return F.json_object_keys(body).isNotNull() & is_one_value(body) & strict[_CORRUPT].isNull()
 
 
 def is_json(body: Column) -> Column:
     """True when ``body`` is one JSON value of any kind."""
-    return F.try_parse_json(body).isNotNull() | is_json_object(body)
+    return (F.try_parse_json(body).isNotNull() & is_one_value(body)) | is_json_object(body)
 
 
 def _has_all_fields(item_keys: Column) -> Column:
@@ -57,7 +70,7 @@ def _has_all_fields(item_keys: Column) -> Column:
 
 def _snapshot_from(typed: Column, keyed: Column, body: Column) -> Column:
     valid = (
-        body.isNotNull()
+        is_one_value(body)
         & typed[_CORRUPT].isNull()
         & typed["timestamp"].isNotNull()
         & typed["data"].isNotNull()
@@ -79,7 +92,7 @@ def parse_snapshot(body: Column) -> Column:
     :func:`with_snapshot` on whole tables: it parses each body once.
     """
     typed = F.from_json(body, TYPED_SCHEMA, _PERMISSIVE)
-    keyed = F.from_json(body, ITEM_KEYS_SCHEMA)
+    keyed = F.from_json(body, ITEM_KEYS_SCHEMA, _STRICT)
     return _snapshot_from(typed, keyed, body)
 
 
@@ -98,12 +111,12 @@ def with_snapshot(df: DataFrame, body: str = "body", name: str = "snapshot") ->
     into each predicate.
     """
     b = F.col(body)
-    fast = df.select("*", F.inline_outer(F.array(F.struct(F.from_json(b, FAST_SCHEMA, _PERMISSIVE).alias("_fast")))))
+    fast = df.select("*", F.inline_outer(F.array(F.struct(F.from_json(b, FAST_SCHEMA, _PERMISSIVE).alias("_fast"), is_one_value(b).alias("_single")))))
     fast_fits = F.col("_fast").isNotNull() & F.col("_fast")[_CORRUPT].isNull()
     second = F.array(
         F.struct(
             F.when(~fast_fits & b.isNotNull(), F.from_json(b, TYPED_SCHEMA, _PERMISSIVE)).alias("_typed"),
-            F.when(~fast_fits & b.isNotNull(), F.from_json(b, ITEM_KEYS_SCHEMA)).alias("_keyed"),
+            F.when(~fast_fits & b.isNotNull(), F.from_json(b, ITEM_KEYS_SCHEMA, _STRICT)).alias("_keyed"),
         )
     )
     both = fast.select("*", F.inline_outer(second))
@@ -111,6 +124,7 @@ def with_snapshot(df: DataFrame, body: str = "body", name: str = "snapshot") ->
     fast_data = F.col("_fast")["data"]
     fast_valid = (
         fast_fits
+        & F.col("_single")
         & F.col("_fast")["timestamp"].isNotNull()
         & fast_data.isNotNull()
         & F.coalesce(F.forall(F.map_values(fast_data), lambda m: F.coalesce(_has_all_fields(m), F.lit(False))), F.lit(False))

@@ -17,9 +17,13 @@ from pyspark.sql import functions as F
 # Seconds per duration unit: seconds, minutes, hours, days, weeks.
 UNIT_SECONDS = {"s": 1, "m": 60, "h": 3600, "d": 86400, "w": 604800}
 
-DURATION_PATTERN = r"^(-?)([0-9]+)([smhdw])$"
-EPOCH_PATTERN = r"^[0-9]+$"
-RFC3339_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+# Forms of a textual bound; each must match the whole argument.
+DURATION_PATTERN = r"(-?)([0-9]+)([smhdw])"
+EPOCH_PATTERN = r"[0-9]+"
+RFC3339_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})"
+
+# Last microsecond of the year 9999, the end of the timestamps that can be read back.
+LAST_MICROS = 253_402_300_799_999_999
 
 PRECISIONS = {"s": 1_000_000, "us": 1}
 
@@ -44,10 +48,20 @@ def normalize_time(epoch_seconds: Column | None, wall: Column | None, precision:
     if wall is not None:
         micros = wall_clock_utc_micros(wall)
         if step > 1:
-            micros = F.floor(micros / F.lit(step)).cast("bigint") * F.lit(step)
+            micros = micros - F.pmod(micros, F.lit(step))
     if epoch_seconds is not None:
-        micros = F.coalesce(epoch_seconds.cast("bigint") * F.lit(1_000_000), micros)
-    return F.timestamp_micros(micros)
+        micros = F.when(epoch_seconds.isNull(), micros).otherwise(F.try_multiply(epoch_seconds.cast("bigint"), F.lit(1_000_000)))
+    return instant(micros)
+
+
+def instant(micros: Column) -> Column:
+    """The instant of epoch microseconds, null when it lies after the year 9999 or as far before 1970."""
+    return F.when(F.abs(micros) <= LAST_MICROS, F.timestamp_micros(micros))
+
+
+def epoch_instant(seconds: Column) -> Column:
+    """The instant of epoch seconds, null when no timestamp can hold it."""
+    return instant(F.try_multiply(seconds.cast("bigint"), F.lit(1_000_000)))
 
 
 def utc_day(ts: Column) -> Column:
@@ -63,17 +77,18 @@ def bound_column(arg: Column, now: Column) -> Column:
     plain digits.  Anything else, including spaces and capitals, is unreadable.
     """
     unit_seconds = F.create_map(*[x for u, s in UNIT_SECONDS.items() for x in (F.lit(u), F.lit(s))])
-    sign = F.when(F.regexp_extract(arg, DURATION_PATTERN, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    amount = F.regexp_extract(arg, DURATION_PATTERN, 2).try_cast("bigint")
-    unit = unit_seconds[F.regexp_extract(arg, DURATION_PATTERN, 3)]
+    duration, epoch, rfc3339 = (f"^(?:{p})\\z" for p in (DURATION_PATTERN, EPOCH_PATTERN, RFC3339_PATTERN))
+    sign = F.when(F.regexp_extract(arg, duration, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    amount = F.regexp_extract(arg, duration, 2).try_cast("bigint")
+    unit = unit_seconds[F.regexp_extract(arg, duration, 3)]
     offset_micros = F.try_multiply(F.try_multiply(amount, unit), F.lit(1_000_000) * sign)
-    from_duration = F.timestamp_micros(F.try_add(F.unix_micros(now), offset_micros))
-    from_epoch = F.timestamp_seconds(arg.try_cast("bigint"))
+    from_duration = instant(F.try_add(F.unix_micros(now), offset_micros))
+    from_epoch = epoch_instant(arg.try_cast("bigint"))
     from_rfc3339 = F.try_to_timestamp(arg)
     return (
-        F.when(arg.rlike(DURATION_PATTERN), from_duration)
-        .when(arg.rlike(EPOCH_PATTERN), from_epoch)
-        .when(arg.rlike(RFC3339_PATTERN), from_rfc3339)
+        F.when(arg.rlike(duration), from_duration)
+        .when(arg.rlike(epoch), from_epoch)
+        .when(arg.rlike(rfc3339), from_rfc3339)
     )
 
 
@@ -94,13 +109,13 @@ def resolve_bound(bound, now: dt.datetime) -> dt.datetime:
     if isinstance(bound, int) and not isinstance(bound, bool):
         return dt.datetime.fromtimestamp(bound, dt.timezone.utc)
     if isinstance(bound, str):
-        m = _DURATION_RE.match(bound)
+        m = _DURATION_RE.fullmatch(bound)
         if m:
             seconds = int(m.group(2)) * UNIT_SECONDS[m.group(3)]
             return now + dt.timedelta(seconds=-seconds if m.group(1) else seconds)
-        if _EPOCH_RE.match(bound):
+        if _EPOCH_RE.fullmatch(bound):
             return dt.datetime.fromtimestamp(int(bound), dt.timezone.utc)
-        if re.match(RFC3339_PATTERN, bound):
+        if re.fullmatch(RFC3339_PATTERN, bound):
             return dt.datetime.fromisoformat(bound.replace("Z", "+00:00")).astimezone(dt.timezone.utc)
     raise ValueError(f"unreadable time bound: {bound!r}")
 

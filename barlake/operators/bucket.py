@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from barlake.functions.timefn import utc_day
 from barlake.operators.points import merge_batch, merge_points
 from barlake.schema import FIELDS, KEY, STORED_SCHEMA
-from barlake.sources.feed import spread_over_cores
 
 STORED_COLUMNS = list(KEY) + list(FIELDS) + ["write_seq"]
 
@@ -51,9 +50,8 @@ def clustered(points: DataFrame) -> DataFrame:
 
     Each task then holds a contiguous stretch of one or two days, so a write
     adds about one file per task instead of one per task and day, and a
-    popular item's day is split by time across tasks.  Grouping by ``day``
-    plus the point key reuses this partitioning, so the merge before a write
-    adds no shuffle of its own.
+    popular item's day is split by time across tasks.  Writes merge first, so
+    repeats are combined before anything is shuffled.
     """
     return with_day(points).repartitionByRange("day", "itemID", "_time")
 
@@ -67,8 +65,8 @@ def write_rows(rows: DataFrame, bucket_dir: str, mode: str = "append") -> None:
 
 def write_batch(points: DataFrame, bucket_dir: str, write_seq: int) -> None:
     """Write points as one batch: shared keys merge to the larger value, empty points are dropped."""
-    merged = merge_batch(clustered(points.select(*KEY, *FIELDS)), by=("day",))
-    write_rows(merged.withColumn("write_seq", F.lit(write_seq)), bucket_dir)
+    merged = merge_batch(points.select(*KEY, *FIELDS))
+    write_rows(clustered(merged.withColumn("write_seq", F.lit(write_seq))), bucket_dir)
 
 
 def read_bucket(spark: SparkSession, bucket_dir: str) -> DataFrame:
@@ -76,16 +74,10 @@ def read_bucket(spark: SparkSession, bucket_dir: str) -> DataFrame:
     return spark.read.schema(STORED_SCHEMA).parquet(bucket_dir)
 
 
-def read_points_table(spark: SparkSession, path: str, for_merge: bool = False) -> DataFrame:
-    """Stored rows of a points table: a bucket folder or a single Parquet file of stored rows.
-
-    With ``for_merge``, a table that scans as fewer partitions than the
-    cluster has cores is spread by point key, the partitioning the merge
-    needs anyway, so the merge runs on every core.
-    """
+def read_points_table(spark: SparkSession, path: str) -> DataFrame:
+    """Stored rows of a points table: a bucket folder or a single Parquet file of stored rows."""
     df = spark.read.parquet(path)
-    df = df.select(*STORED_COLUMNS, *(["day"] if "day" in df.columns else []))
-    return spread_over_cores(df, *KEY) if for_merge else df
+    return df.select(*STORED_COLUMNS, *(["day"] if "day" in df.columns else []))
 
 
 def compact(stored: DataFrame, target_dir: str) -> DataFrame:
@@ -95,8 +87,8 @@ def compact(stored: DataFrame, target_dir: str) -> DataFrame:
     bucket gives the same merged points as reading the old one.  The source is
     left as it is.  Returns the new bucket's rows.
     """
-    merged = merge_points(clustered(stored.select(*STORED_COLUMNS)), keep_seq=True, by=("day",))
-    write_rows(merged, target_dir, mode="errorifexists")
+    merged = merge_points(stored.select(*STORED_COLUMNS), keep_seq=True)
+    write_rows(clustered(merged), target_dir, mode="errorifexists")
     return read_bucket(stored.sparkSession, target_dir).select(*STORED_COLUMNS)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.snapshot_json import is_json_object, item_entry, reject_reason, with_snapshot
+from barlake.functions.timefn import epoch_instant
 from barlake.schema import BAR_MEASUREMENT, FIELDS, ITEM_TAG
 
 _ID = ("response_id", "slot", "page")
@@ -67,15 +68,15 @@ def points_build(feed: DataFrame) -> DataFrame:
         "pos",
         F.lit(BAR_MEASUREMENT).alias("_measurement"),
         ITEM_TAG,
-        F.timestamp_seconds("ts").alias("_time"),
+        epoch_instant(F.col("ts")).alias("_time"),
         *[F.col("item")[f].alias(f) for f in FIELDS],
     )
-    return pts.distinct().drop("pos")
+    return pts.where(F.col("_time").isNotNull()).distinct().drop("pos")
 
 
 def snapshot_keys(feed: DataFrame) -> DataFrame:
     """``response_id, key`` for each distinct top-level key of answers that are JSON objects."""
-    keys = feed.select("response_id", F.explode(F.array_distinct(F.json_object_keys("body"))).alias("key"))
+    keys = feed.select("response_id", F.explode(F.array_distinct(F.when(is_json_object(F.col("body")), F.json_object_keys("body")))).alias("key"))
     return keys.distinct()
 
 
@@ -175,13 +176,14 @@ def latest_per_pair(valid: DataFrame, keep: tuple[str, ...] | None = None) -> Da
 
 def points_of_snapshots(snapshots: DataFrame) -> DataFrame:
     """``itemData`` points of parsed snapshots at each document's own timestamp."""
+    snapshots = snapshots.where(epoch_instant(F.col("timestamp")).isNotNull())
     entries = snapshots.select("slot", "page", "timestamp", F.explode("data").alias(ITEM_TAG, "item"))
     return entries.select(
         "slot",
         "page",
         F.lit(BAR_MEASUREMENT).alias("_measurement"),
         ITEM_TAG,
-        F.timestamp_seconds("timestamp").alias("_time"),
+        epoch_instant(F.col("timestamp")).alias("_time"),
         *[F.col("item")[f].alias(f) for f in FIELDS],
     )
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.operators.bucket import clustered, next_write_seq, read_bucket, write_batch, write_rows
-from barlake.operators.ledger import append_ledger, ledger_gaps, read_ledger
+from barlake.operators.ledger import append_ledger, append_rejects, ledger_gaps, read_ledger
 from barlake.operators.points import merge_batch, merge_points
 from barlake.operators.snapshots import (
     chosen_snapshots,
@@ -132,8 +132,8 @@ def incremental_backfill(
     rejected = 0
     if quarantine_dir is not None:
         rejects = typed.where(F.col("reason").isNotNull()).select("response_id", "slot", "page", "status", "reason")
-        rejects.distinct().withColumn("write_seq", F.lit(seq)).write.mode("append").parquet(quarantine_dir)
-        rejected = spark.read.parquet(quarantine_dir).where(F.col("write_seq") == F.lit(seq)).count()
+        append_rejects(rejects.withColumn("write_seq", F.lit(seq)), quarantine_dir)
+        rejected = rejects.select("response_id").distinct().count()
 
     chosen_dir = new_work_dir(spark, "backfill-chosen")
     latest_per_pair(typed.where(F.col("valid")), keep=("timestamp", "data")).write.parquet(chosen_dir)

@@ -42,12 +42,13 @@ ORDER BY _time
 """
 
 
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
 def latest_time(stored: DataFrame) -> dt.datetime | None:
     """Greatest ``_time`` of stored rows, as an aware UTC datetime."""
-    top = stored.agg(F.max("_time")).first()[0]
-    if top is None:
-        return None
-    return top.replace(tzinfo=dt.timezone.utc) if top.tzinfo is None else top
+    top = stored.agg(F.unix_micros(F.max("_time"))).first()[0]
+    return None if top is None else EPOCH + dt.timedelta(microseconds=top)
 
 
 def bucket_now(stored: DataFrame) -> dt.datetime:
@@ -141,7 +142,7 @@ def unreadable_requests(requests: DataFrame) -> DataFrame:
 def history_request_batch(requests: DataFrame, stored: DataFrame) -> DataFrame:
     """Every readable request's history rows in one job.
 
-    Each request is spread over the UTC days its range touches; the bucket is
+    Each request is spread over the UTC days its range shares with the bucket; the bucket is
     cut to the requested (item, day) pairs before the merge and joined to the
     requests on (item, day), then the exact bounds apply.  Joining on the day
     as well as the item keeps a popular item's points from pairing with every
@@ -151,7 +152,10 @@ def history_request_batch(requests: DataFrame, stored: DataFrame) -> DataFrame:
     asks = requests.select("request_id", F.col("item_arg").alias(ITEM_TAG), F.col("measurement").alias("want"))
     asks = asks.join(bounds, "request_id")
     last_instant = F.col("stop_time") - F.expr("INTERVAL 1 MICROSECOND")
-    days = F.sequence(utc_day(F.col("start_time")), utc_day(last_instant), F.expr("INTERVAL 1 DAY"))
+    oldest, newest = stored.agg(F.min(utc_day(F.col("_time"))), F.max(utc_day(F.col("_time")))).first()
+    first_day = F.greatest(utc_day(F.col("start_time")), F.lit(oldest).cast("date"))
+    last_day = F.least(utc_day(last_instant), F.lit(newest).cast("date"))
+    days = F.when(first_day <= last_day, F.sequence(first_day, last_day, F.expr("INTERVAL 1 DAY")))
     per_day = asks.select("*", F.explode(days).alias("day"))
 
     wanted = per_day.select(ITEM_TAG, "day").distinct()

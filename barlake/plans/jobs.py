@@ -18,6 +18,7 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barlake.functions.timefn import from_epoch
 from barlake.operators import bucket as bk
@@ -29,10 +30,11 @@ from barlake.operators import snapshots as sn
 from barlake.operators.outliers import price_outlier_flags as outlier_flags
 from barlake.plans import backfill as bf
 from barlake.plans import history as hs
+from barlake.plans.live import fetch_and_load
 from barlake.schema import FEED_START, FIELDS, HISTORY_COLUMNS, KEY
 from barlake.session import new_work_dir
 from barlake.sources import feed as fd
-from barlake.sources.transport import RecordedTransport
+from barlake.sources.transport import RecordedTransport, ReplayTransport
 from barlake.sources.transport import snapshot_fetch as fetch_pairs
 
 # Parameters of the default questions.
@@ -57,8 +59,8 @@ def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fd.read_feed(spark, _table(tables_dir, "feed_responses"))
 
 
-def _stored(spark: SparkSession, tables_dir: str, for_merge: bool = True) -> DataFrame:
-    return bk.read_points_table(spark, _table(tables_dir, "bucket_points"), for_merge=for_merge)
+def _stored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bk.read_points_table(spark, _table(tables_dir, "bucket_points"))
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,40 +139,40 @@ def replay_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def range_relative(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rows of the last ten hours."""
-    stored = _stored(spark, tables_dir, for_merge=False)
+    stored = _stored(spark, tables_dir)
     return qy.range_relative(stored, RECENT_LOOKBACK, now=hs.bucket_now(stored)).drop("day")
 
 
 def range_absolute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rows from 00:10 to 12:10 UTC on 2024-03-01."""
-    return qy.range_absolute(_stored(spark, tables_dir, for_merge=False), RANGE_START, RANGE_STOP).drop("day")
+    return qy.range_absolute(_stored(spark, tables_dir), RANGE_START, RANGE_STOP).drop("day")
 
 
 def tag_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rows of items 2, 6 and 8."""
-    return qy.tag_filter(_stored(spark, tables_dir, for_merge=False), TAG_VALUES).drop("day")
+    return qy.tag_filter(_stored(spark, tables_dir), TAG_VALUES).drop("day")
 
 
 def keep_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rows projected to ``_time, itemID, avgHighPrice`` (``spread`` is absent)."""
-    return qy.keep_columns(_stored(spark, tables_dir, for_merge=False), KEEP_LIST)
+    return qy.keep_columns(_stored(spark, tables_dir), KEEP_LIST)
 
 
 def series_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item 2's merged points over the last seven days."""
-    stored = _stored(spark, tables_dir, for_merge=False)
+    stored = _stored(spark, tables_dir)
     return hs.series_history(stored, HISTORY_ITEM, HISTORY_LOOKBACK, now=hs.bucket_now(stored))
 
 
 def parameterized_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fixed history query with bucket, start ``-10h`` and item 2 bound as parameters."""
-    stored = _stored(spark, tables_dir, for_merge=False)
+    stored = _stored(spark, tables_dir)
     return hs.parameterized_query(spark, stored, HISTORY_ITEM, RECENT_LOOKBACK, now=hs.bucket_now(stored))
 
 
 def multi_series_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items 2, 6 and 8 of ``itemData`` from 00:10 to 12:10 UTC on 2024-03-01."""
-    return hs.multi_series_history(_stored(spark, tables_dir, for_merge=False), TAG_VALUES, "itemData", RANGE_START, RANGE_STOP)
+    return hs.multi_series_history(_stored(spark, tables_dir), TAG_VALUES, "itemData", RANGE_START, RANGE_STOP)
 
 
 def request_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,7 +211,7 @@ def spread_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stale_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Series whose last point is an hour or more behind their measurement's newest point."""
-    return ru.stale_series(_stored(spark, tables_dir, for_merge=False), STALE_AGE_SECONDS)
+    return ru.stale_series(_stored(spark, tables_dir), STALE_AGE_SECONDS)
 
 
 def price_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,6 +235,18 @@ def snapshot_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fetched.select("slot", "page", "status", "body")
 
 
+def live_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill an empty bucket by asking the recorded feed for every slot and page until it answers validly."""
+    feed = _feed(spark, tables_dir)
+    bucket, ledger, answers, rejects = (new_work_dir(spark, name) for name in ("bucket", "ledger", "answers", "quarantine"))
+    most = feed.groupBy("slot", "page").agg(F.count_distinct("response_id").alias("n")).agg(F.max("n")).first()[0]
+    fetch_and_load(
+        spark, ReplayTransport(feed), fd.known_pages(feed), bucket, ledger, answers, FEED_START, fd.feed_now(feed), rejects, (most or 0) + 1
+    )
+    stored = bf.stored_points(spark, bucket)
+    return pt.merge_points(_stored(spark, tables_dir).limit(0) if stored is None else stored)
+
+
 def snapshot_raw_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every answer that is a JSON object, archived as raw text beside its requested slot."""
     out_dir = new_work_dir(spark, "raw")

@@ -17,22 +17,8 @@ FEED_COLUMNS = ("response_id", "slot", "page", "fetched_at", "status", "body")
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Feed attempts from a Parquet table, spread over at least one task per core.
-
-    Parsing bodies is the costly step of every feed job.  A large feed already
-    scans as many splits and is parsed where it is read; a feed stored as a
-    few big row groups would parse in a few tasks, so it is first spread by
-    slot and page, the partitioning the choice of answer per pair needs anyway.
-    """
-    return spread_over_cores(spark.read.parquet(path).select(*FEED_COLUMNS), "slot", "page")
-
-
-def spread_over_cores(df: DataFrame, *keys: str) -> DataFrame:
-    """``df`` hash-partitioned by ``keys`` when it scans as fewer partitions than the cluster has cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *keys)
-    return df
+    """Feed attempts from a Parquet table, parsed where they are scanned."""
+    return spark.read.parquet(path).select(*FEED_COLUMNS)
 
 
 def feed_now(feed: DataFrame) -> int:

@@ -16,7 +16,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 FETCH_SCHEMA = "slot bigint, page int, status int, body string"
@@ -44,6 +44,24 @@ class RecordedTransport:
         )
 
 
+class ReplayTransport:
+    """Answers a pair's first request with its first recorded attempt, each further one with the next.
+
+    Attempts are ordered by ``fetched_at``, then ``response_id``.  Requests need
+    ``attempt``, the number of answers the pair has had; past its last attempt a pair
+    gets no row.
+    """
+
+    def __init__(self, attempts: DataFrame):
+        order = Window.partitionBy("slot", "page").orderBy("fetched_at", "response_id")
+        single = attempts.dropDuplicates(["response_id"])
+        self.attempts = single.withColumn("attempt", F.row_number().over(order).cast("bigint") - 1)
+
+    def fetch(self, pairs: DataFrame) -> DataFrame:
+        answered = self.attempts.join(pairs, ["slot", "page", "attempt"], "left_semi")
+        return answered.select("slot", "page", "status", "body")
+
+
 def _urllib_get(url: str, headers: dict, timeout: float):
     request = urllib.request.Request(url, headers=headers)
     try:

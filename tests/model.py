@@ -459,6 +459,16 @@ def chosen(d, pairs=None):
     return {k: (v[1], v[2]) for k, v in best.items()}
 
 
+def live_backfill(d):
+    """The first valid answer of each slot and page, in the order of the attempts."""
+    first = {}
+    for r, ts, e in _valid(d):
+        key, order = (r["slot"], r["page"]), (micros(r["fetched_at"]), r["response_id"])
+        if key not in first or order < first[key][0]:
+            first[key] = (order, ts, e)
+    return [(*k, *v) for k, v in _points_of({k: (v[1], v[2]) for k, v in first.items()}).items()]
+
+
 def _points_of(ch):
     return merge_batch([(("itemData", k, ts * 1_000_000), f) for ts, e in ch.values() for k, f in e])
 

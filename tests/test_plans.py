@@ -55,8 +55,14 @@ def test_reports_aggregate_partially_before_shuffling(spark, data_root):
 def test_answer_choice_combines_before_shuffling(spark, data_root):
     # Refetches and copies of one slot and page are reduced in each task, never gathered in one.
     text = plan(jobs.feed_to_points(spark, os.path.join(data_root, "sf0.001")))
-    assert "partial_max_by" in text
     assert "Window" not in text
+    assert "partial_max_by" in text.split("Exchange")[-1]
+
+
+def test_merge_combines_before_the_first_shuffle(spark, data_root):
+    # The text below the last exchange in the plan runs where rows are scanned.
+    text = plan(jobs.points_upsert(spark, os.path.join(data_root, "sf0.001")))
+    assert text.count("Exchange") == 1 and "partial_max" in text.split("Exchange")[-1]
 
 
 def test_price_moves_need_no_join_or_window(spark, data_root):
