@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.llm.components import components, kept
-from barlake.llm.shingles import mixed, shingles
+from barlake.llm.shingles import all_shingles, mixed, shared, shingles
 
 #: Least intersection in percent of the union.
 SIMILARITY = 80
@@ -34,6 +34,11 @@ SLOTS = 1 << 22
 SENT_IDS = 1_000_000
 
 
+def slots_of(hashes: np.ndarray) -> np.ndarray:
+    """The counter of each shingle."""
+    return (hashes & np.uint64(SLOTS - 1)).astype(np.int64)
+
+
 def _common(docs: DataFrame) -> np.ndarray:
     """For each slot the power of two of how often its shingles occur, 0 if they are rare.
 
@@ -45,7 +50,7 @@ def _common(docs: DataFrame) -> np.ndarray:
         counts, total = np.zeros(SLOTS, np.int64), 0
         for batch in batches:
             for text in batch["text"]:
-                found = (shingles(text.as_py()) % SLOTS).astype(np.int64)
+                found = slots_of(all_shingles(text.as_py()))
                 total += len(found)
                 np.add.at(counts, found, 1)
         slots = np.flatnonzero(counts >= 8 + 4 * total / SLOTS)
@@ -83,7 +88,7 @@ def _signatures(docs: DataFrame, common: Broadcast, similarity: int) -> DataFram
             for text in batch["text"]:
                 found = shingles(text.as_py())
                 first = len(found) - -(-similarity * len(found) // 100) + 1 if len(found) else 0
-                order = np.lexsort((found, classes[(found % SLOTS).astype(np.int64)]))[:first]
+                order = np.lexsort((found, classes[slots_of(found)]))[:first]
                 sizes.append(len(found))
                 sums.append(found.sum(dtype=np.uint64).astype(np.int64))
                 others.append(mixed(found).sum(dtype=np.uint64).astype(np.int64))
@@ -110,7 +115,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
                 if last[0] != b:
                     last = b, shingles(other.as_py())
                 one = shingles(text.as_py())
-                both = len(np.intersect1d(one, last[1], assume_unique=True))
+                both = shared(one, last[1])
                 if 100 * both >= similarity * (len(one) + len(last[1]) - both):
                     rows.append(k)
             yield batch.select(["a", "b"]).take(pa.array(rows, pa.int64()))

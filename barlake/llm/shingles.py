@@ -30,8 +30,8 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> _SHIFT)
 
 
-def shingles(text: str | None) -> np.ndarray:
-    """The distinct shingles of a whole text, as sorted hashes.
+def all_shingles(text: str | None) -> np.ndarray:
+    """The shingles of a whole text in order, as hashes.
 
     Words are runs of characters other than ASCII white space, with A-Z in lower case.  A
     text of fewer words than a shingle is one shingle; one without words has none.
@@ -43,5 +43,16 @@ def shingles(text: str | None) -> np.ndarray:
     size = min(WORDS, len(words))
     total = np.full(len(words) - size + 1, size, np.uint64)
     for k in range(size):
-        total = mixed(total * _FACTOR + values[k : len(values) - size + 1 + k])
-    return np.unique(total)
+        total = total * _FACTOR + values[k : len(values) - size + 1 + k]
+    return mixed(total)
+
+
+def shingles(text: str | None) -> np.ndarray:
+    """The distinct shingles of a whole text, sorted."""
+    return np.unique(all_shingles(text))
+
+
+def shared(one: np.ndarray, other: np.ndarray) -> int:
+    """Size of the intersection of two sorted sets, neither of them empty."""
+    few, many = (one, other) if len(one) < len(other) else (other, one)
+    return int((many[np.minimum(np.searchsorted(many, few), len(many) - 1)] == few).sum())
