@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from barlake.schema import FIELDS
 
 
-def latest_value(field: str, seq: str = "write_seq") -> Column:
-    """Non-null ``field`` of the greatest ``(seq, field)`` pair in the group."""
-    candidate = F.when(F.col(field).isNotNull(), F.struct(F.col(seq).alias("s"), F.col(field).alias("v")))
+def latest_value(field: str, order: tuple[str, ...] = ("write_seq",)) -> Column:
+    """Non-null ``field`` of the row that is greatest by ``order`` and then by ``field``."""
+    candidate = F.when(F.col(field).isNotNull(), F.struct(*order, F.col(field).alias("v")))
     return F.max(candidate)["v"].alias(field)
 
 

@@ -55,7 +55,9 @@ def merge_batch(points: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return merged.where(any_field_set())
 
 
-def merge_points(stored: DataFrame, keep_seq: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
+def merge_points(
+    stored: DataFrame, keep_seq: bool = False, by: tuple[str, ...] = (), order: tuple[str, ...] = ("write_seq",)
+) -> DataFrame:
     """Merge the rows of a bucket into one row per point.
 
     Per field, the non-null value from the row with the greatest ``write_seq``
@@ -63,9 +65,9 @@ def merge_points(stored: DataFrame, keep_seq: bool = False, by: tuple[str, ...]
     With ``keep_seq`` the result also has ``write_seq``, the greatest among all
     rows of the point.  The aggregate is partial on the map side, so repeats are
     combined before the shuffle.  ``by`` adds grouping columns that depend on
-    the key only (such as ``day``).
+    the key only (such as ``day``), and ``order`` names other columns that rank writes.
     """
-    aggs = [latest_value(f) for f in FIELDS]
+    aggs = [latest_value(f, order) for f in FIELDS]
     if keep_seq:
         aggs.append(F.max("write_seq").alias("write_seq"))
     return stored.groupBy(*by, *KEY).agg(*aggs).where(any_field_set())

@@ -174,13 +174,12 @@ def latest_per_pair(valid: DataFrame, keep: tuple[str, ...] | None = None) -> Da
     return best.select("slot", "page", *[F.col("_best")[c].alias(c) for c in rest])
 
 
-def points_of_snapshots(snapshots: DataFrame) -> DataFrame:
-    """``itemData`` points of parsed snapshots at each document's own timestamp."""
+def points_of_snapshots(snapshots: DataFrame, keep: tuple[str, ...] = ("slot", "page")) -> DataFrame:
+    """``itemData`` points of parsed snapshots at each document's own timestamp, with the columns ``keep``."""
     snapshots = snapshots.where(epoch_instant(F.col("timestamp")).isNotNull())
-    entries = snapshots.select("slot", "page", "timestamp", F.explode("data").alias(ITEM_TAG, "item"))
+    entries = snapshots.select(*keep, "timestamp", F.explode("data").alias(ITEM_TAG, "item"))
     return entries.select(
-        "slot",
-        "page",
+        *keep,
         F.lit(BAR_MEASUREMENT).alias("_measurement"),
         ITEM_TAG,
         epoch_instant(F.col("timestamp")).alias("_time"),

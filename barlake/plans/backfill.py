@@ -28,7 +28,7 @@ from barlake.operators.snapshots import (
 )
 from barlake.schema import FIELDS, KEY
 from barlake.session import new_work_dir
-from barlake.sources.paths import path_exists
+from barlake.sources.paths import path_exists, remove_path
 
 
 def feed_to_points(feed: DataFrame) -> DataFrame:
@@ -125,26 +125,29 @@ def incremental_backfill(
     # A literal lower bound reaches the feed scan; the semi-join keeps pending
     # pairs only and becomes a broadcast at run time when they are few.
     todo = feed.where(F.col("slot") >= F.lit(first_slot)).join(pending, ["slot", "page"], "left_semi")
-    typed_dir = new_work_dir(spark, "backfill-typed")
-    typed_answers(todo).write.parquet(typed_dir)
-    typed = spark.read.parquet(typed_dir)
-
-    rejected = 0
-    if quarantine_dir is not None:
-        rejects = typed.where(F.col("reason").isNotNull()).select("response_id", "slot", "page", "status", "reason")
-        append_rejects(rejects.withColumn("write_seq", F.lit(seq)), quarantine_dir)
-        rejected = rejects.select("response_id").distinct().count()
-
-    chosen_dir = new_work_dir(spark, "backfill-chosen")
-    latest_per_pair(typed.where(F.col("valid")), keep=("timestamp", "data")).write.parquet(chosen_dir)
-    chosen = spark.read.parquet(chosen_dir)
-    loaded = chosen.count()  # one row per slot and page
-    if loaded == 0:
-        return BackfillReport(None, int(n_pending), 0, rejected)
-
-    write_batch(points_of_snapshots(chosen).select(*KEY, *FIELDS), bucket_dir, seq)
-    append_ledger(commit_rows(chosen), ledger_dir, seq)
-    return BackfillReport(seq, int(n_pending), loaded, rejected)
+    typed_dir, chosen_dir = new_work_dir(spark, "backfill-typed"), new_work_dir(spark, "backfill-chosen")
+    try:
+        typed_answers(todo).write.parquet(typed_dir)
+        typed = spark.read.parquet(typed_dir)
+
+        rejected = 0
+        if quarantine_dir is not None:
+            rejects = typed.where(F.col("reason").isNotNull()).select("response_id", "slot", "page", "status", "reason")
+            append_rejects(rejects.withColumn("write_seq", F.lit(seq)), quarantine_dir)
+            rejected = rejects.select("response_id").distinct().count()
+
+        latest_per_pair(typed.where(F.col("valid")), keep=("timestamp", "data")).write.parquet(chosen_dir)
+        chosen = spark.read.parquet(chosen_dir)
+        loaded = chosen.count()  # one row per slot and page
+        if loaded == 0:
+            return BackfillReport(None, int(n_pending), 0, rejected)
+
+        write_batch(points_of_snapshots(chosen).select(*KEY, *FIELDS), bucket_dir, seq)
+        append_ledger(commit_rows(chosen), ledger_dir, seq)
+        return BackfillReport(seq, int(n_pending), loaded, rejected)
+    finally:
+        for staged in (typed_dir, chosen_dir):
+            remove_path(spark, staged)
 
 
 def read_merged(spark: SparkSession, bucket_dir: str, base_points: DataFrame | None = None) -> DataFrame:

@@ -10,11 +10,13 @@ merge of the filtered rows equals the filtered merge.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.functions.timefn import bound_column, resolve_bound, utc_day, utc_now
+from barlake.operators.bucket import day_bounds, with_day
 from barlake.operators.points import merge_points
 from barlake.operators.query import tag_filter, time_range
 from barlake.schema import FIELDS, HISTORY_COLUMNS, ITEM_TAG, KEY
@@ -25,7 +27,7 @@ from barlake.schema import FIELDS, HISTORY_COLUMNS, ITEM_TAG, KEY
 HISTORY_SQL = """
 WITH rows AS (
   SELECT * FROM IDENTIFIER(:bucket)
-  WHERE itemID = :item AND _time >= :start AND _time < :stop
+  WHERE itemID = :item AND _time >= :start AND _time < :stop AND day BETWEEN :first_day AND :last_day
 ), merged AS (
   SELECT _measurement, itemID, _time,
     max(CASE WHEN avgHighPrice IS NOT NULL THEN named_struct('s', write_seq, 'v', avgHighPrice) END).v AS avgHighPrice,
@@ -46,7 +48,13 @@ EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def latest_time(stored: DataFrame) -> dt.datetime | None:
-    """Greatest ``_time`` of stored rows, as an aware UTC datetime."""
+    """Greatest ``_time`` of stored rows, as an aware UTC datetime.
+
+    In a bucket stored by ``day`` only the newest day's times are read.
+    """
+    if "day" in stored.columns:
+        newest = stored.agg(F.max("day")).first()[0]
+        stored = stored.where(F.col("day") == F.lit(newest))
     top = stored.agg(F.unix_micros(F.max("_time"))).first()[0]
     return None if top is None else EPOCH + dt.timedelta(microseconds=top)
 
@@ -90,20 +98,24 @@ def parameterized_query(
     bucket: str = "bucket_points",
     sql: str = HISTORY_SQL,
 ) -> DataFrame:
-    """Run ``sql`` with ``bucket``, ``item``, ``start`` and ``stop`` bound as parameters.
+    """Run ``sql`` with ``bucket``, ``item``, ``start``, ``stop``, ``first_day`` and ``last_day`` bound as parameters.
 
-    ``stored`` is registered under the name ``bucket``.  Bound values are data,
-    never query text: an item holding quotes matches only an identical id.
+    ``stored`` is registered under a new name that begins with ``bucket``, for this query
+    only, so no view of the caller is replaced.  The days are those the range touches; they
+    prune a bucket stored by ``day``.  Bound values are data, never query text: an item
+    holding quotes matches only an identical id.
     """
     now = now or utc_now()
-    stored.createOrReplaceTempView(bucket)
-    args = {
-        "bucket": bucket,
-        "item": str(item),
-        "start": resolve_bound(start, now),
-        "stop": resolve_bound(stop, now) if stop is not None else now,
-    }
-    return spark.sql(sql, args=args)
+    begin = resolve_bound(start, now)
+    end = resolve_bound(stop, now) if stop is not None else now
+    first_day, last_day = day_bounds(begin, end)
+    view = f"{bucket}_{uuid.uuid4().hex}"
+    args = {"bucket": view, "item": str(item), "start": begin, "stop": end, "first_day": first_day, "last_day": last_day}
+    with_day(stored).createTempView(view)
+    try:
+        return spark.sql(sql, args=args)
+    finally:
+        spark.catalog.dropTempView(view)
 
 
 def multi_series_history(stored: DataFrame, items, measurement: str, start, stop) -> DataFrame:
@@ -152,14 +164,15 @@ def history_request_batch(requests: DataFrame, stored: DataFrame) -> DataFrame:
     asks = requests.select("request_id", F.col("item_arg").alias(ITEM_TAG), F.col("measurement").alias("want"))
     asks = asks.join(bounds, "request_id")
     last_instant = F.col("stop_time") - F.expr("INTERVAL 1 MICROSECOND")
-    oldest, newest = stored.agg(F.min(utc_day(F.col("_time"))), F.max(utc_day(F.col("_time")))).first()
+    stored = with_day(stored)
+    oldest, newest = stored.agg(F.min("day"), F.max("day")).first()
     first_day = F.greatest(utc_day(F.col("start_time")), F.lit(oldest).cast("date"))
     last_day = F.least(utc_day(last_instant), F.lit(newest).cast("date"))
     days = F.when(first_day <= last_day, F.sequence(first_day, last_day, F.expr("INTERVAL 1 DAY")))
     per_day = asks.select("*", F.explode(days).alias("day"))
 
     wanted = per_day.select(ITEM_TAG, "day").distinct()
-    rows = stored.select(*KEY, *FIELDS, "write_seq").withColumn("day", utc_day(F.col("_time")))
+    rows = stored.select(*KEY, *FIELDS, "write_seq", "day")
     rows = rows.join(wanted, [ITEM_TAG, "day"], "left_semi")
     merged = merge_points(rows.drop("day")).withColumn("day", utc_day(F.col("_time")))
 

@@ -636,3 +636,31 @@ def price_moves(d, min_move=0.25):
                 if abs(move) >= min_move:
                     out.append((m, item, t, f, prev[i], v[i], move))
     return out
+
+
+def bucket_feed_audit(d):
+    """Fields whose value differs between the chosen answers and the merged itemData points."""
+    committed = {(r["slot"], r["page"]) for r in table(d, "ingest_ledger")}
+    ch = chosen(d)
+    fed = {(k[1], k[2]): v for k, v in _points_of(ch).items()}
+    done = {(item, ts * 1_000_000) for pair, (ts, e) in ch.items() if pair in committed for item, _ in e}
+    held = {(k[1], k[2]): v for k, v in merge_stored(table(d, "bucket_points")).items() if k[0] == "itemData"}
+    none = (None,) * 4
+    return [
+        (*key, f, a, b, key in done)
+        for key in fed.keys() | held.keys()
+        for f, a, b in zip(FIELDS, fed.get(key, none), held.get(key, none), strict=True)
+        if a != b
+    ]
+
+
+def stream_latest_prices(d):
+    """Per item and price side, the quote with the latest document time, arrival, answer, then price."""
+    best = defaultdict(lambda: [None, None])
+    for r, ts, e in _valid(d):
+        for item, f in e:
+            for side in (0, 1):
+                if f[side] is not None:
+                    quote = (ts * 1_000_000, micros(r["fetched_at"]), r["response_id"], f[side])
+                    best[item][side] = max(best[item][side] or quote, quote)
+    return [(item, *((q[3], q[0]) if q else (None, None)), *((p[3], p[0]) if p else (None, None))) for item, (q, p) in best.items() if q or p]

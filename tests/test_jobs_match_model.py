@@ -17,7 +17,7 @@ JOBS = [
     "multi_series_history", "snapshot_raw_table", "snapshot_parse", "snapshot_rejects",
     "snapshot_explode", "snapshot_keys", "snapshot_item_lookup", "points_build", "response_time_drift",
     "duplicate_item_keys", "fetch_attempts", "item_daily_bars", "spread_history", "stale_items",
-    "price_moves", "live_backfill",
+    "price_moves", "live_backfill", "bucket_feed_audit",
 ]
 ORDERED = {"series_history", "parameterized_query", "snapshot_series_history", "records_write_readback"}
 
