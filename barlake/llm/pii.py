@@ -4,12 +4,13 @@ Found entities get a keyed replacement of the same type and form: digits for dig
 card number that passes the check-digit rule, a mail address in a reserved domain, a name
 of the same gender and script.  One entity has one surrogate in the whole corpus, however
 it is written, and no two entities share one: surrogates are compared over the corpus and
-drawn again until they are distinct.
+drawn again until they are distinct.  First names and surnames are entities of their own,
+so a person named in full and later by surname only stays the same person.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm.components import kept
@@ -27,12 +28,15 @@ FIRST_NAMES = {
     ("female", "cyrillic"): ("Анна", "Вера", "Елена", "Ирина", "Мария", "Нина", "Ольга", "Софья"),
     ("male", "cyrillic"): ("Антон", "Борис", "Виктор", "Иван", "Максим", "Олег", "Павел", "Роман"),
 }
-#: Syllables of surrogate surnames, by script.
+#: Syllables of surrogate surnames, and of first names once the list above is used up, by script.
 SYLLABLES = {
     "latin": ("ba", "den", "fo", "gar", "hil", "ka", "lin", "mor", "na", "per", "ros", "sel", "ta", "ver", "wen", "zo"),
     "cyrillic": ("ба", "ве", "го", "дар", "жи", "ка", "лен", "мо", "на", "пе", "рос", "се", "та", "фи", "хо", "ша"),
 }
 
+#: Endings of first names made of syllables, by gender and script.
+ENDINGS = {("female", "latin"): "na", ("male", "latin"): "ton", ("female", "cyrillic"): "на", ("male", "cyrillic"): "тон"}
+
 _TITLE = "|".join(title for titles in TITLES.values() for title in titles)
 _NAME = "\\p{Lu}[\\p{L}'-]{1,40}"
 #: Kinds with their patterns, in the order in which they are tried.
@@ -43,6 +47,8 @@ KINDS = {
     "phone": "(?<![\\d+(])(?:\\+\\d{1,3}[ .-]?)?(?:\\(\\d{2,4}\\)|\\d{3})[ .-]?\\d{3}[ .-]?\\d{4}(?!\\d)",
     "name": f"(?<!\\p{{L}})(?:{_TITLE})\\.? {_NAME}(?: {_NAME})?",
 }
+#: Kinds that the parts of a name have.
+NAMES = ("female", "male", "surname")
 #: The card pattern refers to its own separator, which is the second group of the whole.
 PATTERN = "|".join(KINDS.values()).replace("%d", "2")
 HINT = "|".join(KINDS.values()).replace("%d", "1")
@@ -59,7 +65,7 @@ def _kind(value: Column) -> Column:
 def _entity(kind: Column, value: Column) -> Column:
     """What all ways of writing an entity have in common."""
     digits = F.regexp_replace(value, "\\D", "")
-    return F.when(kind.isin("card", "phone"), digits).when(kind == "email", F.lower(value)).otherwise(value)
+    return F.when(kind.isin("card", "phone"), digits).otherwise(F.lower(value))
 
 
 def _number(seed: Column, part: int, size: int) -> Column:
@@ -84,23 +90,27 @@ def _check_digit(digits: Column) -> Column:
     return ((10 - total % 10) % 10).cast("string")
 
 
-def _surrogate(kind: Column, entity: Column, seed: Column) -> Column:
-    """The surrogate of an entity; for phones and cards only its digits."""
+def _syllables(seed: Column, letters: str, n: int) -> Column:
+    return F.concat(*(_pick(seed, part, SYLLABLES[letters]) for part in range(1, 1 + min(n, 7))))
+
+
+def _surrogate(kind: Column, entity: Column, seed: Column, draw: int) -> Column:
+    """The surrogate of an entity; only the digits of phones and cards, and names in lower case.
+
+    Names grow longer with each draw, so there are always enough of them.
+    """
     digits = _digits(seed, 21)
     card = F.concat(F.substring(entity, 1, 1), F.substring(digits, 1, 14))
     local = F.translate(F.substring(seed, 1, 12), "0123456789", "ghijkmnpqr")
     address = F.concat_ws(".", *(F.lit(1) + _number(seed, part, 223) for part in range(4)))
-    name = F.lit(None).cast("string")
     script = F.when(entity.rlike("\\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-    title = F.regexp_extract(entity, f"^(?:{_TITLE})\\.?", 0)
-    gender = F.when(F.rtrim(title, F.lit(".")).isin(*TITLES["female"]), "female").otherwise("male")
-    for (of, letters), first in FIRST_NAMES.items():
-        last = F.initcap(F.concat(*(_pick(seed, part, SYLLABLES[letters]) for part in (1, 2, 3, 4))))
-        full = F.when(entity.rlike(" .* "), F.concat(_pick(seed, 0, first), F.lit(" "), last)).otherwise(last)
-        name = F.when((gender == of) & (script == letters), F.concat(title, F.lit(" "), full)).otherwise(name)
+    name = F.when(script == "latin", _syllables(seed, "latin", 4 + draw)).otherwise(_syllables(seed, "cyrillic", 4 + draw))
+    for (gender, letters), listed in FIRST_NAMES.items():
+        given = F.concat(_syllables(seed, letters, 2 + draw), F.lit(ENDINGS[gender, letters])) if draw else F.lower(_pick(seed, 0, listed))
+        name = F.when((kind == gender) & (script == letters), given).otherwise(name)
     return (
         F.when(kind == "email", F.concat(local, F.lit("@example.org"))).when(kind == "ip", address)
-        .when(kind == "card", F.concat(card, _check_digit(card))).when(kind == "name", name)
+        .when(kind == "card", F.concat(card, _check_digit(card))).when(kind.isin(*NAMES), name)
         .otherwise(F.concat(F.substring(entity, 1, 1), F.substring(digits, 1, F.length(entity) - 1)))
     )
 
@@ -121,42 +131,56 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
     """A distinct surrogate for each distinct (kind, entity): adds ``surrogate``.
 
     Of entities that draw the same surrogate one keeps it; the others, and those that drew
-    an entity of the corpus, draw again.
+    an entity of the corpus or one that is taken, draw again.
     """
-    fresh, done = entities.withColumn("_draw", F.lit(0)), None
-    known = entities.select("kind", F.col("entity").alias("surrogate"), F.lit(True).alias("_real"))
+    entities = kept(entities.select("kind", "entity").distinct())
+    taken = entities.select("kind", F.col("entity").alias("surrogate"))
+    waiting, done, draw = entities, None, 0
     while True:
-        seed = F.sha2(F.concat_ws("\x1f", F.lit(key), "kind", "entity", F.col("_draw").cast("string")), 256)
-        drawn = fresh.withColumn("surrogate", _surrogate(F.col("kind"), F.col("entity"), seed))
-        drawn = drawn.withColumn("_done", F.lit(False))
-        drawn = drawn if done is None else drawn.unionByName(done)
-        first = Window.partitionBy("kind", "surrogate").orderBy(F.desc("_done"), "entity")
-        drawn = drawn.join(known, ["kind", "surrogate"], "left")
-        ours = F.col("_done") | ((F.row_number().over(first) == 1) & F.col("_real").isNull())
-        drawn = kept(drawn.withColumn("_done", ours).drop("_real"))
-        done, again = drawn.where("_done"), drawn.where("not _done")
-        if again.isEmpty():
-            return done.select("kind", "entity", "surrogate")
-        fresh = again.select("kind", "entity", (F.col("_draw") + 1).alias("_draw"))
+        seed = F.sha2(F.concat_ws("\x1f", F.lit(key), "kind", "entity", F.lit(str(draw))), 256)
+        drawn = waiting.select("kind", "entity", _surrogate(F.col("kind"), F.col("entity"), seed, draw).alias("surrogate"))
+        drawn = drawn.join(taken, ["kind", "surrogate"], "left_anti")
+        first = drawn.groupBy("kind", "surrogate").agg(F.min("entity").alias("entity")).select("kind", "entity", "surrogate")
+        done = kept(first if done is None else done.unionByName(first))
+        waiting = kept(entities.join(done, ["kind", "entity"], "left_anti"))
+        if waiting.isEmpty():
+            return done
+        taken, draw = entities.select("kind", F.col("entity").alias("surrogate")).unionByName(done.select("kind", "surrogate")), draw + 1
+
+
+def _parts(hit: Column) -> Column:
+    """What is replaced in a hit: (start, end, value, kind); of a name each part by itself."""
+    value, kind = hit["value"], _kind(hit["value"])
+    title = F.regexp_extract(value, f"^(?:{_TITLE})\\.? ", 0)
+    bare = F.regexp_replace(F.substring(value, F.length(title) + 1, F.length(value)), "['-]s?\\z", "")
+    first, last = F.regexp_extract(bare, "^[^ ]+(?= )", 0), F.regexp_extract(bare, "[^ ]+\\z", 0)
+    gender = F.when(F.rtrim(title, F.lit(". ")).isin(*TITLES["female"]), "female").otherwise("male")
+    start = hit["start"] + F.length(title)
+    end = start + F.length(bare)
+    part = lambda start, end, value, kind: F.struct(start.alias("start"), end.alias("end"), value.alias("value"), kind.alias("kind"))
+    surname = part(end - F.length(last), end, last, F.lit("surname"))
+    given = F.when(first != "", part(start, start + F.length(first), first, gender))
+    return F.when(kind == "name", F.array_compact(F.array(given, surname))).otherwise(F.array(part(hit["start"], hit["end"], value, kind)))
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with the entities in ``text`` replaced, and ``n_entities``, how many were.
 
     ``key`` decides the surrogates: the same key gives the same ones in every run over the
-    same rows.  A null text stays null with no entities, and texts without any stay as they
-    are.  Every row is kept; rows that repeat get the same text.  A column already called ``n_entities`` is replaced.
+    same rows.  A first name and a surname are two entities; titles stay.  A null text stays
+    null with no entities, and texts without any stay as they are.  Every row is kept; rows that repeat get the same text.  A column already called ``n_entities`` is replaced.
     """
     text = F.col("text").cast("string")
     hint = F.coalesce(text.rlike(HINT), F.lit(False))
     docs = docs.drop("n_entities")
     scanned = kept(docs.where(hint).select(F.struct("*").alias("_doc"), find_spans(text, PATTERN).alias("_found"), F.monotonically_increasing_id().alias("_row")))
-    hits = scanned.select("_row", F.explode("_found").alias("hit")).select("_row", "hit.*")
-    hits = hits.withColumn("kind", _kind(F.col("value"))).withColumn("entity", _entity(F.col("kind"), F.col("value")))
-    table = surrogates(hits.select("kind", "entity").distinct(), key)
+    hits = scanned.select("_row", F.explode("_found").alias("hit")).select("_row", F.inline(_parts(F.col("hit"))))
+    hits = hits.withColumn("entity", _entity(F.col("kind"), F.col("value")))
+    table = surrogates(hits, key)
     hits = hits.join(table, ["kind", "entity"])
     numbers = F.col("kind").isin("card", "phone")
-    replacement = F.when(numbers, _in_form(F.col("value"), F.col("surrogate"))).otherwise(F.col("surrogate"))
+    name = F.when(F.col("value") == F.upper("value"), F.upper("surrogate")).otherwise(F.initcap("surrogate"))
+    replacement = F.when(numbers, _in_form(F.col("value"), F.col("surrogate"))).when(F.col("kind").isin(*NAMES), name).otherwise(F.col("surrogate"))
     spans = hits.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("start", "end", replacement.alias("replacement")))).alias("_spans"))
     replaced = scanned.join(spans, "_row").withColumn("_new", rewrite_spans(F.col("_doc.text").cast("string"), F.col("_spans")))
     columns = [F.col("_new" if c == "text" else f"_doc.`{c}`").alias(c) for c in docs.columns]

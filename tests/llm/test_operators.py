@@ -194,8 +194,19 @@ def test_surrogates_are_distinct_and_keep_their_form(spark):
     assert len({found[k].text for k in range(5, len(texts))}) == len(texts) - 5 and found[0].text is None
 
 
+def test_a_person_stays_the_same_by_full_name_and_surname(spark):
+    # Made-up people.
+    texts = ["Mrs Ada Quill wrote to Mr Ben Quill's bank. MS QUILL", "Mrs. Quill and Ms QUILL, then Г-жа Мария Петрова", *(f"Mr {c}ob Tarn" for c in "BJRTL" * 6)]
+    texts += [f"Mr {a}{b}el Stone" for a in "ABCDEFGH" for b in "aeiou"]
+    found = [r.text for r in pii.replace_personal_data(table(spark, texts), key="k").orderBy("doc_id").collect()]
+    first = re.fullmatch(r"Mrs ([A-Z][a-z]+) ([A-Z][a-z]+) wrote to Mr ([A-Z][a-z]+) (\w+)'s bank. MS QUILL", found[0])
+    second = re.fullmatch(r"Mrs\. (\w+) and Ms ([A-Z]+), then Г-жа ([А-Я][а-я]+) ([А-Я][а-я]+)", found[1])
+    assert first[2] == first[4] == second[1] == second[2].capitalize() != "Quill" and first[1] != first[3]
+    assert len(set(found[2:])) == 5 + 40
+
+
 def test_colliding_surrogates_are_drawn_again(spark, monkeypatch):
-    few = lambda kind, entity, seed: F.substring(seed, 1, 1)
+    few = lambda kind, entity, seed, draw: F.substring(seed, 1, 1)
     monkeypatch.setattr(pii, "_surrogate", few)
     entities = spark.range(12).select(F.lit("email").alias("kind"), F.concat(F.lit("person"), "id").alias("entity"))
     assert pii.surrogates(entities, "k").select("surrogate").distinct().count() == 12
