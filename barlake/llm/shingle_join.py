@@ -78,6 +78,17 @@ def _shared_at_least(size: Column, other: Column, similarity: int) -> Column:
     return _needed(size, other, similarity) - F.greatest(_rest(size, similarity), _rest(other, similarity))
 
 
+def _shared_with_any(size: Column, low: Column, high: Column, similarity: int) -> Column:
+    """Prefix shingles that a set shares at least with a linked one of ``low`` to ``high`` shingles.
+
+    The bound rises up to the set's own size and falls after it, but rounding makes it dip by
+    one shortly before ``high``; the sizes looked at are as far as a dip can lie.
+    """
+    steps = 1 + 100 * (100 + similarity) // similarity**2
+    others = [low, *(F.greatest(low, high - k) for k in range(steps))]
+    return F.least(*(_shared_at_least(size, other, similarity) for other in others))
+
+
 def _signatures(docs: DataFrame, common: Broadcast, similarity: int) -> DataFrame:
     """doc_id, n_shingles, a 128-bit fingerprint of the set, and its prefix."""
 
@@ -163,8 +174,7 @@ def link_documents(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     low, high = F.greatest("low", F.ceil(similarity * size / 100)), F.least("high", F.floor(100 * size / similarity))
     overlap = entries.join(matrix, "shingle").where((F.col("group") < F.col("other")) & (low <= high))
     overlap = overlap.groupBy("id", "size", "other").agg(F.count("*").alias("held"), F.min(low).alias("low"), F.max(high).alias("high"))
-    least = F.least(_shared_at_least(size, F.col("low"), similarity), _shared_at_least(size, F.col("high"), similarity))
-    opened = overlap.where(F.col("held") >= least).select("id", "other")
+    opened = overlap.where(F.col("held") >= _shared_with_any(size, F.col("low"), F.col("high"), similarity)).select("id", "other")
 
     members = entries.select("shingle", F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("group").alias("other"))
     pairs = entries.join(opened, "id").select("shingle", F.col("id").alias("a"), "size", "other").join(members, ["shingle", "other"])

@@ -119,6 +119,9 @@ def test_document_links_match_brute_force(spark):
                 for _ in range(edits * size // 60):
                     copy[rng.randrange(size)] = "edit" + str(rng.random())
                 texts.append(" ".join(copy))
+    for k in range(5):
+        words = [f"w{k}n{i}" for i in range(16)]
+        texts += [" ".join(w) for w in (words[1:] + ["y", "z"], words + ["y", "z", "w"], words + ["y", "z"], *[words + ["x"]] * 12)]
     sets = []
     for text in texts:
         words = WORD.findall((text or "").translate({k: k + 32 for k in range(65, 91)}))
