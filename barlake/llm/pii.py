@@ -5,7 +5,8 @@ card number that passes the check-digit rule, a mail address in a reserved domai
 of the same gender and script.  One entity has one surrogate in the whole corpus, however
 it is written, and no two entities share one: surrogates are compared over the corpus and
 drawn again until they are distinct.  First names and surnames are entities of their own,
-so a person named in full and later by surname only stays the same person.
+so a person named in full and later by surname only stays the same person.  A title marks a
+name; once it is known, the rest of the document is searched for its parts without a title.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ KINDS = {
     "ip": "(?<![\\d.])(?:(?:25[0-5]|2[0-4]\\d|1?\\d?\\d)\\.){3}(?:25[0-5]|2[0-4]\\d|1?\\d?\\d)(?![\\d]|\\.\\d)",
     "card": "(?<!\\d)\\d{4}([ -]?)\\d{4}\\%d\\d{4}\\%d\\d{4}(?!\\d)",
     "phone": "(?<![\\d+(])(?:\\+\\d{1,3}[ .-]?)?(?:\\(\\d{2,4}\\)|\\d{3})[ .-]?\\d{3}[ .-]?\\d{4}(?!\\d)",
-    "name": f"(?<!\\p{{L}})(?:{_TITLE})\\.? {_NAME}(?: {_NAME})?",
+    "name": f"(?<!\\p{{L}})(?:{_TITLE})\\.? {_NAME}(?:(?<!'s) (?!(?:{_TITLE})(?!\\p{{L}})){_NAME})*+",
 }
 #: Kinds that the parts of a name have.
 NAMES = ("female", "male", "surname")
@@ -148,33 +149,54 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
         taken, draw = entities.select("kind", F.col("entity").alias("surrogate")).unionByName(done.select("kind", "surrogate")), draw + 1
 
 
-def _parts(hit: Column) -> Column:
-    """What is replaced in a hit: (start, end, value, kind); of a name each part by itself."""
+def _again(names: Column) -> Column:
+    """A pattern of all kinds and of these parts of names, capitalised, without a title."""
+    listed = F.array_join(F.reverse(F.array_sort(F.array_distinct(names["entity"]))), "|")
+    return F.concat(F.lit(f"{PATTERN}|(?<!\\p{{L}})(?=\\p{{Lu}})(?iu:"), listed, F.lit(")(?!\\p{L})"))
+
+
+def _parts(hit: Column, names: Column | None = None) -> Column:
+    """What is replaced in a hit: (start, end, value, kind); of a name each part by itself.
+
+    A part without a title has the kind that it has in ``names``, (entity, kind) of the
+    document's titled ones; what is both a first name and a surname counts as a surname.
+    """
     value, kind = hit["value"], _kind(hit["value"])
     title = F.regexp_extract(value, f"^(?:{_TITLE})\\.? ", 0)
     bare = F.regexp_replace(F.substring(value, F.length(title) + 1, F.length(value)), "['-]s?\\z", "")
-    first, last = F.regexp_extract(bare, "^[^ ]+(?= )", 0), F.regexp_extract(bare, "[^ ]+\\z", 0)
+    words = find_spans(bare, "[^ ]+")
     gender = F.when(F.rtrim(title, F.lit(". ")).isin(*TITLES["female"]), "female").otherwise("male")
     start = hit["start"] + F.length(title)
-    end = start + F.length(bare)
     part = lambda start, end, value, kind: F.struct(start.alias("start"), end.alias("end"), value.alias("value"), kind.alias("kind"))
-    surname = part(end - F.length(last), end, last, F.lit("surname"))
-    given = F.when(first != "", part(start, start + F.length(first), first, gender))
-    return F.when(kind == "name", F.array_compact(F.array(given, surname))).otherwise(F.array(part(hit["start"], hit["end"], value, kind)))
+    of_name = lambda word: F.when(word["end"] == F.length(bare), "surname").otherwise(gender)
+    named = F.transform(words, lambda word: part(start + word["start"], start + word["end"], word["value"], of_name(word)))
+    if names is not None:
+        known = F.array_max(F.filter(names, lambda name: name["entity"] == F.lower(value))["kind"])
+        named = F.when(title == "", F.array(part(hit["start"], hit["end"], value, known))).otherwise(named)
+    return F.when(kind == "name", named).otherwise(F.array(part(hit["start"], hit["end"], value, kind)))
+
+
+def _names(found: Column) -> Column:
+    """(entity, kind) of the parts of all names among the hits."""
+    parts = F.flatten(F.transform(F.filter(found, lambda hit: _kind(hit["value"]) == "name"), lambda hit: _parts(hit)))
+    return F.array_distinct(F.transform(parts, lambda x: F.struct(_entity(x["kind"], x["value"]).alias("entity"), x["kind"].alias("kind"))))
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with the entities in ``text`` replaced, and ``n_entities``, how many were.
 
     ``key`` decides the surrogates: the same key gives the same ones in every run over the
-    same rows.  A first name and a surname are two entities; titles stay.  A null text stays
+    same rows.  First names and a surname are entities of their own; titles stay.  A null text stays
     null with no entities, and texts without any stay as they are.  Every row is kept; rows that repeat get the same text.  A column already called ``n_entities`` is replaced.
     """
     text = F.col("text").cast("string")
     hint = F.coalesce(text.rlike(HINT), F.lit(False))
     docs = docs.drop("n_entities")
-    scanned = kept(docs.where(hint).select(F.struct("*").alias("_doc"), find_spans(text, PATTERN).alias("_found"), F.monotonically_increasing_id().alias("_row")))
-    hits = scanned.select("_row", F.explode("_found").alias("hit")).select("_row", F.inline(_parts(F.col("hit"))))
+    scanned = docs.where(hint).select(F.struct("*").alias("_doc"), find_spans(text, PATTERN).alias("_found"), F.monotonically_increasing_id().alias("_row"))
+    scanned = scanned.withColumn("_names", _names(F.col("_found")))
+    again = find_spans(F.col("_doc.text").cast("string"), _again(F.col("_names")))
+    scanned = kept(scanned.withColumn("_found", F.when(F.size("_names") > 0, again).otherwise(F.col("_found"))))
+    hits = scanned.select("_row", "_names", F.explode("_found").alias("hit")).select("_row", F.inline(_parts(F.col("hit"), F.col("_names"))))
     hits = hits.withColumn("entity", _entity(F.col("kind"), F.col("value")))
     table = surrogates(hits, key)
     hits = hits.join(table, ["kind", "entity"])

@@ -6,14 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def find_spans(text: Column, pattern: str, value_group: int = 0) -> Column:
+def find_spans(text: Column, pattern: str | Column, value_group: int = 0) -> Column:
     """Leftmost matches that don't overlap: array of struct(start, end, value), in code points.
 
     The pattern is read together with the text before it, so the matches' lengths add up
     to their places; the last part runs to the end of the text.  ``value_group`` is a
     group of ``pattern`` whose text becomes the value; by default it is the whole match.
     """
-    whole = F.lit(f"(?s).*?(?:({pattern})|\\z)")
+    whole = F.concat(F.lit("(?s).*?(?:("), pattern if isinstance(pattern, Column) else F.lit(pattern), F.lit(")|\\z)"))
     part = lambda group: F.regexp_extract_all(text, whole, F.lit(group))
     parts = F.arrays_zip(part(0).alias("all"), part(1).alias("match"), part(value_group + 1).alias("value"))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("spans"))

@@ -202,12 +202,23 @@ def test_a_person_stays_the_same_by_full_name_and_surname(spark):
     texts = ["Mrs Ada Quill wrote to Mr Ben Quill's bank. MS QUILL", "Mrs. Quill and Ms QUILL, then Г-жа Мария Петрова", *(f"Mr {c}ob Tarn" for c in "BJRTL" * 6)]
     texts += [f"Mr {a}{b}el Stone" for a in "ABCDEFGH" for b in "aeiou"]
     found = [r.text for r in pii.replace_personal_data(table(spark, texts), key="k").orderBy("doc_id").collect()]
-    first = re.fullmatch(r"Mrs ([A-Z][a-z]+) ([A-Z][a-z]+) wrote to Mr ([A-Z][a-z]+) (\w+)'s bank. MS QUILL", found[0])
+    first = re.fullmatch(r"Mrs ([A-Z][a-z]+) ([A-Z][a-z]+) wrote to Mr ([A-Z][a-z]+) (\w+)'s bank. MS ([A-Z]+)", found[0])
     second = re.fullmatch(r"Mrs\. (\w+) and Ms ([A-Z]+), then Г-жа ([А-Я][а-я]+) ([А-Я][а-я]+)", found[1])
-    assert first[2] == first[4] == second[1] == second[2].capitalize() != "Quill" and first[1] != first[3]
+    assert first[2] == first[4] == first[5].capitalize() == second[1] == second[2].capitalize() != "Quill" and first[1] != first[3]
     assert len(set(found[2:])) == 5 + 40
 
 
+def test_names_are_replaced_wherever_the_document_repeats_them(spark):
+    # Made-up people.
+    texts = ["Mr John Brown called. Brown said: John's brownie, BROWN! Write to Brown@mail.example", "Mr John Paul Smith met Mrs Green Mr Brown's House", "Brown bread"]
+    found = [r.text for r in pii.replace_personal_data(table(spark, texts), key="k").orderBy("doc_id").collect()]
+    first = re.fullmatch(r"Mr (\w+) (\w+) called\. (\w+) said: (\w+)'s brownie, ([A-Z]+)! Write to \w+@example\.org", found[0])
+    assert first[2] == first[3] == first[5].capitalize() != "Brown" and first[1] == first[4] != "John"
+    second = re.fullmatch(r"Mr (\w+) (\w+) (\w+) met Mrs (\w+) Mr (\w+)'s House", found[1])
+    assert second[1] == first[1] and second[5] == first[2] and not {"Paul", "Smith", "Green"} & set(second.groups())
+    assert found[2] == texts[2]
+
+
 def test_colliding_surrogates_are_drawn_again(spark, monkeypatch):
     few = lambda kind, entity, seed, draw: F.substring(seed, 1, 1)
     monkeypatch.setattr(pii, "_surrogate", few)
