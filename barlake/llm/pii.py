@@ -40,12 +40,20 @@ ENDINGS = {("female", "latin"): "na", ("male", "latin"): "ton", ("female", "cyri
 
 _TITLE = "|".join(title for titles in TITLES.values() for title in titles)
 _NAME = "\\p{Lu}[\\p{L}'-]{1,40}"
+#: A day or month with its year, which is no phone number.
+_DATE = "\\d\\d[ /.-](?:\\d\\d[ /.-])?(?:19|20)\\d\\d(?!\\d)"
+#: Phone numbers: international with 7 to 12 digits after the country, national with a leading 0, and groups of 3, 3 and 4.
+_PHONES = (
+    "(?<![\\d+])(?<!\\d[.,])(?:\\+|00 ?)[1-9]\\d{0,2}(?:[ ./()-]{0,3}\\d){7,12}(?!\\d)",
+    f"(?<![\\d+(])(?<!\\d[.,/:-])(?!{_DATE})\\(?0[1-9](?:(?:\\.\\d\\d){{4}}|(?:\\)?(?: ?[/-] ?| )?\\d){{7,10}})(?!\\d)",
+    "(?<![\\d+(])(?:\\+\\d{1,3}[ .-]?)?(?:\\(\\d{2,4}\\)|\\d{3})[ .-]?\\d{3}[ .-]?\\d{4}(?!\\d)",
+)
 #: Kinds with their patterns, in the order in which they are tried.
 KINDS = {
     "email": "(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\\.[A-Za-z0-9-]+)+",
     "ip": "(?<![\\d.])(?:(?:25[0-5]|2[0-4]\\d|1?\\d?\\d)\\.){3}(?:25[0-5]|2[0-4]\\d|1?\\d?\\d)(?![\\d]|\\.\\d)",
     "card": "(?<!\\d)\\d{4}([ -]?)\\d{4}\\%d\\d{4}\\%d\\d{4}(?!\\d)",
-    "phone": "(?<![\\d+(])(?:\\+\\d{1,3}[ .-]?)?(?:\\(\\d{2,4}\\)|\\d{3})[ .-]?\\d{3}[ .-]?\\d{4}(?!\\d)",
+    "phone": "|".join(_PHONES),
     "name": f"(?<!\\p{{L}})(?:{_TITLE})\\.? {_NAME}(?:(?<!'s) (?!(?:{_TITLE})(?!\\p{{L}})){_NAME})*+",
 }
 #: Kinds that the parts of a name have.
@@ -59,7 +67,7 @@ def _kind(value: Column) -> Column:
     digits = F.length(F.regexp_replace(value, "\\D", ""))
     return (
         F.when(value.contains("@"), "email").when(value.rlike("^\\p{L}"), "name")
-        .when(value.rlike("^\\d+\\.\\d+\\.\\d+\\.\\d+$"), "ip").when((digits == 16) & ~value.startswith("+"), "card").otherwise("phone")
+        .when(value.rlike("^(?:\\d{1,3}\\.){3}\\d{1,3}$"), "ip").when((digits == 16) & ~value.rlike("^(?:\\+|00 ?[1-9])"), "card").otherwise("phone")
     )
 
 

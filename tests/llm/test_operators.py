@@ -219,6 +219,19 @@ def test_names_are_replaced_wherever_the_document_repeats_them(spark):
     assert found[2] == texts[2]
 
 
+def test_phone_numbers_of_each_country_are_replaced(spark):
+    # Made-up numbers, and dates and a fraction that are none.
+    phones = [
+        "+44 20 7946 0958", "020 7946 0958", "+49 30 901820", "030/901820", "+49 (0)151 23456789", "+33 1 23 45 67 89", "01.23.45.67.89",
+        "+34 912 345 678", "0034 912 345 678", "+1 (017) 555-7713",
+    ]
+    others = ["01.02.2024 12:30", "2024-01-02 10:30:00", "01 2024 - 12 2025", "3.0123456"]
+    found = [r.text for r in pii.replace_personal_data(table(spark, [f"call {x}, now" for x in phones + others]), key="k").orderBy("doc_id").collect()]
+    for phone, text in zip(phones, found):
+        assert phone not in text and re.sub(r"\d", "9", text) == re.sub(r"\d", "9", f"call {phone}, now")
+    assert found[len(phones):] == [f"call {x}, now" for x in others]
+
+
 def test_colliding_surrogates_are_drawn_again(spark, monkeypatch):
     few = lambda kind, entity, seed, draw: F.substring(seed, 1, 1)
     monkeypatch.setattr(pii, "_surrogate", few)
