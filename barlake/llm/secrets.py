@@ -3,8 +3,9 @@
 Three kinds of finding count wherever they stand: assignments to names such as a password,
 access keys and long hexadecimal strings.  A fourth, any long mixed string, is mostly
 noise: sample keys and identifiers that everyone copies.  All candidates are counted over
-the corpus by the owners and repositories that hold them, and a mixed string is reported
-only when no more than :data:`MAX_OWNERS` owners have it.
+the corpus by the owners, repositories and different texts that hold them.  A mixed string is
+left out only when it is widely copied: :data:`COPIED_OWNERS` owners or more have it, in
+:data:`COPIED_TEXTS` different texts or more.  A document that others copy stays one text.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ HINTS = {
     "hex": "[0-9a-f]{24}",
     "mixed": "[A-Za-z0-9+/_-]{32}",
 }
-MAX_OWNERS = 1
+COPIED_OWNERS = 5
+COPIED_TEXTS = 20
 MASK = "[SECRET]"
 
 _SECRETS = "array<struct<start:int,kind:int,end:int,owners:bigint,repositories:bigint>>"
@@ -60,15 +62,17 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "sour
     text = F.col("text").cast("string")
     hint = F.coalesce(text.rlike("|".join(f"(?:{hint})" for hint in HINTS.values())), F.lit(False))
     docs = docs.drop("secrets")
-    scanned = kept(docs.where(hint).select(F.struct("*").alias("_doc"), F.concat(*(_of_kind(text, kind) for kind in KINDS)).alias("_found"), F.monotonically_increasing_id().alias("_row")))
+    found = F.concat(*(_of_kind(text, kind) for kind in KINDS)).alias("_found")
+    scanned = kept(docs.where(hint).select(F.struct("*").alias("_doc"), found, F.xxhash64(text).alias("_text"), F.monotonically_increasing_id().alias("_row")))
     name = lambda c: F.coalesce(F.concat(F.lit("="), F.col("_doc")[c].cast("string")), F.lit(""))
-    hits = scanned.select("_row", name(owner).alias("owner"), name(repository).alias("repository"), F.explode("_found").alias("hit"))
-    places = hits.groupBy("hit.value", "owner", "repository").count()
+    hits = scanned.select("_row", "_text", name(owner).alias("owner"), name(repository).alias("repository"), F.explode("_found").alias("hit"))
+    places = hits.groupBy("hit.value", "owner", "repository", "_text").count()
     spread = places.groupBy("value").agg(
-        F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories")
+        F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"), F.count_distinct("_text").alias("texts")
     )
     hits = hits.select("_row", "hit.*").join(spread, "value")
-    hits = hits.where((F.col("kind") < list(KINDS).index("mixed")) | (F.col("owners") <= MAX_OWNERS))
+    copied = (F.col("owners") >= COPIED_OWNERS) & (F.col("texts") >= COPIED_TEXTS)
+    hits = hits.where((F.col("kind") < list(KINDS).index("mixed")) | ~copied)
     secrets = hits.groupBy("_row").agg(
         F.sort_array(F.collect_list(F.struct("start", "kind", "end", "owners", "repositories"))).alias("secrets")
     )

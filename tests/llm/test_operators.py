@@ -169,19 +169,20 @@ def test_mix_meets_its_targets(spark):
 
 
 def test_secrets_and_ownership(spark):
-    copied, own = "aB3" * 12, "Zx9" * 12
+    shared, own, copied = "aB3" * 12, "Zx9" * 12, "Qr5" * 12
     texts = [
         None, "", 'password = "abcdef1" token: pass', "AKIA" + "Q7" * 9, "x " + "0a" * 14, "🙂 secret=" + "0b" * 14,
-        f"key {copied}", f"key {copied}", f"key {own}", "token:token:abcdefgh", "password=short " * 2,
+        f"key {shared}", f"key {shared}", f"key {own}", "token:token:abcdefgh", "password=short " * 2,
+        *(f"key {copied} {k}" for k in range(20)), *["key " + "Lm7" * 12] * 20,
     ]
     found = secrets.find_secrets(table(spark, texts, sources=tuple("abcdefghijk")))
     listed = {r.doc_id: r.s for r in found.select("doc_id", secrets.listed(F.col("secrets")).alias("s")).collect()}
     assert listed == {
-        0: "", 1: "", 2: "assign:0:19", 3: "access:0:22", 4: "hex:2:30", 5: "assign:2:37,hex:9:37", 6: "", 7: "",
-        8: "mixed:4:40", 9: "", 10: "",
+        0: "", 1: "", 2: "assign:0:19", 3: "access:0:22", 4: "hex:2:30", 5: "assign:2:37,hex:9:37", 6: "mixed:4:40", 7: "mixed:4:40",
+        8: "mixed:4:40", 9: "", 10: "", **dict.fromkeys(range(11, 31), ""), **dict.fromkeys(range(31, 51), "mixed:4:40"),
     }
     masked = {r.doc_id: r.text for r in secrets.mask_secrets(found).collect()}
-    assert masked[5] == "🙂 [SECRET]" and masked[6] == texts[6] and masked[0] is None
+    assert masked[5] == "🙂 [SECRET]" and masked[6] == masked[7] == "key [SECRET]" and masked[11] == texts[11] and masked[0] is None
 
 
 def test_surrogates_are_distinct_and_keep_their_form(spark):
