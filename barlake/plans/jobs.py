@@ -203,7 +203,7 @@ def history_request_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_outlier_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bars and fields that stand out from their own item's history."""
+    """Bars and fields that stand out from their own item's history, or have too little of it to judge."""
     return outlier_flags(_stored(spark, tables_dir))
 
 

@@ -51,3 +51,14 @@ def test_a_spike_is_flagged(spark):
     flags = price_outlier_flags(stored).collect()
     assert [(r._field, r._value) for r in flags] == [("avgHighPrice", 1000)]
     assert flags[0].typical_value in (100, 101, 102)
+
+
+def test_short_series_are_returned_as_not_judged(spark):
+    t0 = dt.datetime(2024, 3, 1, tzinfo=UTC)
+    rows = [("itemData", item, t0 + dt.timedelta(minutes=5 * i), 100, None, None, None, 1) for item, n in (("2", 12), ("3", 3)) for i in range(n)]
+    stored = spark.createDataFrame(
+        rows, "_measurement string, itemID string, _time timestamp, avgHighPrice bigint, avgLowPrice bigint, "
+        "highPriceVolume bigint, lowPriceVolume bigint, write_seq bigint",
+    )
+    flags = price_outlier_flags(stored).collect()
+    assert [(r.itemID, r._value, r.score, r.n_points) for r in flags] == [("3", 100, None, 3)] * 3
