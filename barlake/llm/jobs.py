@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm import embedding_links, language, mixing, packing, pii, quality, secrets, shingle_join, token_files, token_spans
+from barlake.llm import (
+    contamination, divergence, embedding_links, language, mixing, packing, pii, quality, ranked_search, secrets, shingle_join, token_files,
+    token_spans,
+)
 from barlake.llm.tokens import BYTE_FILE, WORD_FILE, tokenizer_path
 from barlake.session import new_work_dir
 
@@ -75,3 +78,22 @@ def private_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group of near duplicates of every document: sets of five-word shingles at least 80% alike."""
     return shingle_join.link_documents(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that repeat a passage of the benchmark, and a digest of the items they repeat."""
+    found = contamination.find_passages(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the wording of every source lies from the others of its language, and the terms that set it apart."""
+    return divergence.source_divergence(_table(spark, tables_dir, "documents"))
