@@ -31,7 +31,7 @@ SHARES = 1_000_000_000
 #: Bytes of text that are counted at once; a longer text is counted by itself.
 CHUNK = 8_000_000
 #: Counts, one for each source and term, that a block holds.
-BLOCK_COUNTS = 1 << 20
+BLOCK_COUNTS = 1 << 16
 
 _SPACE = 32
 #: Letters and all that is not ASCII belong to terms, A-Z in lower case; the rest parts them.

@@ -61,12 +61,15 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Secrets of every document: counts by kind, a digest of the fixed kinds and all places."""
+    """Secrets of every document: counts by kind, a digest of the fixed kinds, all places, and how widely they are held."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "source")
     found = secrets.find_secrets(docs, owner="source", repository="source").drop("text")
     counts = [secrets.count_kind(F.col("secrets"), kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
     base = F.filter("secrets", lambda x: x["kind"] != list(secrets.KINDS).index("mixed"))
-    return found.select("doc_id", *counts, F.sha2(secrets.listed(base), 256).alias("base_sha256"), secrets.listed(F.col("secrets")).alias("spans"))
+    return found.select(
+        "doc_id", *counts, F.sha2(secrets.listed(base), 256).alias("base_sha256"), secrets.listed(F.col("secrets")).alias("spans"),
+        secrets.count_copied(F.col("secrets")).alias("n_copied"), secrets.count_owned(F.col("secrets")).alias("n_one_owner"),
+    )
 
 
 def private_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

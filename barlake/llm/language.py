@@ -13,6 +13,7 @@ import uuid
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -21,14 +22,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlake.llm.worker_memory import hold
+
 PIECE_FILE = "piece_bpe_32k.model"
 UNKNOWN = "und"
 #: Counts added to every piece of every language.
 SMOOTHING = 0.1
 #: Words a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 150_000
-#: Longer runs of letters are scored in parts of this length.
-LONGEST_WORD = 32
+#: Letters of words that are scored together.
+LETTERS = 250_000
+#: Letters after which probabilities are scaled up again, long before they vanish.
+RESCALED = 12
 #: Texts whose new words are scored together.
 TEXTS = 128
 
@@ -48,7 +53,11 @@ def _pieces(path: str):
 
 def words_of(text: str | None) -> list[str]:
     """Lower-case runs of letters of the whole text."""
-    return _WORDS.findall(text.lower()) if text else []
+    words = _WORDS.findall(text.lower()) if text else []
+    if not words or "".join(words).isalpha():
+        return words
+    # Signs such as ½ and Ⅷ pass for letters in patterns.
+    return ["".join(run) for word in words for letters, run in groupby(word, str.isalpha) if letters]
 
 
 def learn(docs: DataFrame, vocabulary: str) -> Model:
@@ -118,6 +127,7 @@ class Scorer:
         for piece, chance in pieces.items():
             self.chances[nodes[piece]] = chance
         self.letter = np.exp(scored.get("", []))
+        self.longest = max(map(len, pieces), default=1)
         self.index: dict[str, int] = {}
         self.table = np.zeros((1024, len(self.languages)))
 
@@ -126,41 +136,52 @@ class Scorer:
 
         A letter that is no piece counts as a piece never seen.
         """
-        parts, owner = [], []
-        for k, word in enumerate(words):
-            for at in range(0, len(word), LONGEST_WORD):
-                parts.append((_START if not at else "") + word[at : at + LONGEST_WORD])
-                owner.append(k)
+        parts = [_START + word for word in words]
         sizes = np.fromiter(map(len, parts), np.int64, len(parts))
         order, total = np.argsort(sizes, kind="stable"), np.zeros((len(words), len(self.languages)))
-        for i in range(0, len(order), 8192):
-            rows = order[i : i + 8192]
-            np.add.at(total, np.array(owner)[rows], self._forward([parts[k] for k in rows], sizes[rows]))
+        # Words of like length go together, as many as make up so many letters.
+        blocks = np.cumsum(sizes[order]) // LETTERS
+        for rows in np.split(order, np.flatnonzero(np.diff(blocks)) + 1) if len(order) else []:
+            total[rows] = self._forward([parts[k] for k in rows], sizes[rows])
         return total
 
     def _forward(self, parts: list[str], sizes: np.ndarray) -> np.ndarray:
-        """The forward pass, for all parts at once: ways[i] sums over the segmentations of the first i letters."""
-        longest = int(sizes.max())
-        letters = np.array(parts, f"<U{longest}").view("<u4").reshape(len(parts), longest).astype(np.int64)
-        ways = np.zeros((longest + 1, len(parts), len(self.languages)))
+        """The forward pass, for all parts at once: ways[i] sums over the segmentations of the first i letters.
+
+        A piece reaches only so far, so a ring of rows is enough.  The rows of a part are
+        scaled up now and then; what was divided out is kept as a logarithm.
+        """
+        longest, ring = int(sizes.max()), self.longest + 1
+        letters = np.array(parts, f"<U{longest}").view("<u4").reshape(len(parts), longest)
+        ways = np.zeros((ring, len(parts), len(self.languages)))
         ways[0] = 1
+        logs, found = np.zeros(ways.shape[1:]), np.zeros(ways.shape[1:])
         for i in range(longest):
             rows = np.flatnonzero(sizes > i)
-            node = np.zeros(len(rows), np.int64)
+            now = ways[i % ring]
+            if i and i % RESCALED == 0:
+                scale = now[rows]
+                logs[rows] += np.log(scale)
+                ways[:, rows] /= scale
+            node, all_rows = np.zeros(len(rows), np.int64), rows
             for j in range(i, longest):
                 inside = sizes[rows] > j
                 rows, node = rows[inside], node[inside]
-                step = node << 21 | letters[rows, j]
+                step = node << 21 | letters[rows, j].astype(np.int64)
                 at = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
                 known = self.steps[at] == step
+                after = ways[(j + 1) % ring]
                 if i == j:
                     alone = ~known | (self.chances[self.reached[at], :1] == 0).ravel()
-                    ways[j + 1, rows[alone]] += ways[i, rows[alone]] * self.letter
+                    after[rows[alone]] += now[rows[alone]] * self.letter
                 rows, node = rows[known], self.reached[at[known]]
                 if not len(rows):
                     break
-                ways[j + 1, rows] += ways[i, rows] * self.chances[node]
-        return np.log(np.maximum(ways[sizes, np.arange(len(parts))], 1e-300))
+                after[rows] += now[rows] * self.chances[node]
+            now[:] = 0
+            done = all_rows[sizes[all_rows] == i + 1]
+            found[done] = logs[done] + np.log(ways[(i + 1) % ring, done])
+        return found
 
     def _learn(self, words: set[str]) -> None:
         if len(self.index) > REMEMBERED_WORDS:
@@ -193,6 +214,7 @@ _scorers: dict[str, Scorer] = {}
 
 def _scorer(name: str, model: Broadcast) -> Scorer:
     """This worker's scorer of a model, kept from task to task."""
+    hold("language", _scorers.clear)
     if name not in _scorers:
         _scorers.clear()
         _scorers[name] = Scorer(model.value)
@@ -203,6 +225,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     """``docs`` with lang_pred and score (0 to 1), which replace columns of these names.
 
     A text that is null or has no letter gets :data:`UNKNOWN` and 0.  Only ``text`` is read.
+    Every row is kept, repeated ones get the same result, and an empty table stays empty.
     """
     name, shared = uuid.uuid4().hex, docs.sparkSession.sparkContext.broadcast(model)
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm.components import kept
-from barlake.llm.text_spans import find_spans, rewrite_spans
+from barlake.llm.text_spans import find_spans, let, rewrite_spans, running
 
 #: Kinds in their order, with pattern, the group that holds the value, and the value's least length.
 KINDS = {
@@ -37,7 +37,7 @@ COPIED_OWNERS = 5
 COPIED_TEXTS = 20
 MASK = "[SECRET]"
 
-_SECRETS = "array<struct<start:int,kind:int,end:int,owners:bigint,repositories:bigint>>"
+_SECRETS = "array<struct<start:int,kind:int,end:int,owners:bigint,repositories:bigint,texts:bigint>>"
 
 
 def _of_kind(text: Column, kind: str) -> Column:
@@ -50,12 +50,27 @@ def _of_kind(text: Column, kind: str) -> Column:
     return F.when(text.rlike(HINTS[kind]), found).otherwise(none)
 
 
+def _copied(secret: Column) -> Column:
+    return (secret["owners"] >= COPIED_OWNERS) & (secret["texts"] >= COPIED_TEXTS)
+
+
+def _alone(secrets: Column) -> Column:
+    """Findings ordered by start without the mixed ones that touch a finding of another kind."""
+    mixed = lambda x: x["kind"] == list(KINDS).index("mixed")
+    ends = running(F.transform(secrets, lambda x: F.when(mixed(x), -1).otherwise(x["end"])), lambda a, b: F.greatest(a, b))
+    starts = F.transform(F.reverse(secrets), lambda x: F.when(mixed(x), 2**31 - 1).otherwise(x["start"]))
+    starts = F.reverse(running(starts, lambda a, b: F.least(a, b)))
+    near = F.arrays_zip(secrets.alias("found"), ends.alias("end"), starts.alias("start"))
+    free = F.filter(near, lambda x: ~mixed(x["found"]) | ((x["end"] <= x["found"]["start"]) & (x["start"] >= x["found"]["end"])))
+    return F.when(F.exists(secrets, mixed), let(free, lambda x: x["found"])).otherwise(secrets)
+
+
 def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "source") -> DataFrame:
-    """``docs`` with ``secrets``: an array of struct(start, kind, end, owners, repositories).
+    """``docs`` with ``secrets``: an array of struct(start, kind, end, owners, repositories, texts).
 
     Places are in code points and ``end`` is exclusive; ``kind`` counts the keys of
-    :data:`KINDS`; owners and repositories are how many hold the same value (null is one
-    of them).  ``docs`` needs ``text``; a null text has no secrets.  Every row is kept, and
+    :data:`KINDS`; owners, repositories and texts are how many hold the same value (a null
+    owner or repository is one of them).  ``docs`` needs ``text``; a null text has no secrets.  Every row is kept, and
     rows that repeat are scanned one by one.  A mixed string inside another finding is not
     reported twice.  A column already called ``secrets`` is replaced.
     """
@@ -71,17 +86,12 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "sour
         F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"), F.count_distinct("_text").alias("texts")
     )
     hits = hits.select("_row", "hit.*").join(spread, "value")
-    copied = (F.col("owners") >= COPIED_OWNERS) & (F.col("texts") >= COPIED_TEXTS)
-    hits = hits.where((F.col("kind") < list(KINDS).index("mixed")) | ~copied)
+    hits = hits.where((F.col("kind") < list(KINDS).index("mixed")) | ~_copied(F.struct("owners", "texts")))
     secrets = hits.groupBy("_row").agg(
-        F.sort_array(F.collect_list(F.struct("start", "kind", "end", "owners", "repositories"))).alias("secrets")
+        F.sort_array(F.collect_list(F.struct("start", "kind", "end", "owners", "repositories", "texts"))).alias("secrets")
     )
-    mixed = list(KINDS).index("mixed")
-    alone = F.filter("secrets", lambda x: (x["kind"] != mixed) | ~F.exists(
-        "secrets", lambda y: (y["kind"] != mixed) & (y["start"] < x["end"]) & (x["start"] < y["end"])
-    ))
     none = F.array().cast(_SECRETS)
-    scanned = scanned.join(secrets, "_row", "left").select("_doc.*", F.coalesce(alone, none).alias("secrets"))
+    scanned = scanned.join(secrets, "_row", "left").select("_doc.*", F.coalesce(_alone(F.col("secrets")), none).alias("secrets"))
     return docs.where(~hint).withColumn("secrets", none).unionByName(scanned)
 
 
@@ -97,6 +107,16 @@ def count_kind(secrets: Column, kind: str) -> Column:
     return F.size(F.filter(secrets, lambda x: x["kind"] == list(KINDS).index(kind))).cast("long")
 
 
+def count_copied(secrets: Column) -> Column:
+    """How many findings are widely copied, as sample keys and well-known digests are."""
+    return F.size(F.filter(secrets, _copied)).cast("long")
+
+
+def count_owned(secrets: Column) -> Column:
+    """How many findings only one owner holds, which makes them look live."""
+    return F.size(F.filter(secrets, lambda x: x["owners"] == 1)).cast("long")
+
+
 def listed(secrets: Column) -> Column:
     """``kind:start:end`` of findings, joined by commas."""
     names = F.array(*map(F.lit, KINDS))

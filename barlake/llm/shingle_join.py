@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.llm.components import components, kept
-from barlake.llm.shingles import all_shingles, mixed, shared, shingles
+from barlake.llm.shingles import all_shingles, mixed, remember, shared, shingles
+from barlake.llm.worker_memory import batch_bytes
 
 #: Least intersection in percent of the union.
 SIMILARITY = 80
@@ -32,6 +33,8 @@ SIMILARITY = 80
 SLOTS = 1 << 22
 #: Ids that are sent to tasks to pick their texts; more are joined by a shuffle.
 SENT_IDS = 1_000_000
+#: Bytes of the pairs of texts that a worker is given at once.
+PAIR_BYTES = 8_000_000
 
 
 def slots_of(hashes: np.ndarray) -> np.ndarray:
@@ -47,6 +50,7 @@ def _common(docs: DataFrame) -> np.ndarray:
     """
 
     def count(batches):
+        remember()
         counts, total = np.zeros(SLOTS, np.int64), 0
         for batch in batches:
             for text in batch["text"]:
@@ -93,6 +97,7 @@ def _signatures(docs: DataFrame, common: Broadcast, similarity: int) -> DataFram
     """doc_id, n_shingles, a 128-bit fingerprint of the set, and its prefix."""
 
     def sign(batches):
+        remember()
         classes = common.value
         for batch in batches:
             sizes, sums, others, prefixes = [], [], [], []
@@ -119,6 +124,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
     """Those pairs (a, b) whose whole texts are similar enough."""
 
     def compare(batches):
+        remember()
         last: tuple = (None, None)
         for batch in batches:
             rows = []
@@ -135,7 +141,9 @@ def _linked(pairs: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = docs.join(sent_if_few(kept(ids)), "doc_id", "left_semi")
     one, other = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
-    return kept(pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"))
+    both = pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b")
+    with batch_bytes(docs.sparkSession, PAIR_BYTES):
+        return kept(both.mapInArrow(compare, "a long, b long"))
 
 
 def link_documents(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -167,8 +175,10 @@ def link_documents(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     entries = entries.drop("first").join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
     entries = entries.withColumn("least", F.min("group").over(holders)).withColumn("most", F.max("group").over(holders))
     entries = kept(entries.where("least < most").drop("least", "most"))
-    members = entries.groupBy("group").agg(F.count_distinct("id").alias("members"))
-    entries = entries.join(members, "group").withColumn("group", F.struct("members", "group")).drop("members")
+    # Most groups have one member; the others are few enough to be sent, so no group gathers in a task.
+    members = entries.groupBy("group").agg(F.count_distinct("id").alias("members")).where("members > 1")
+    entries = entries.join(sent_if_few(kept(members)), "group", "left")
+    entries = entries.withColumn("group", F.struct(F.coalesce("members", F.lit(1)).alias("members"), "group")).drop("members")
     matrix = entries.groupBy("shingle", F.col("group").alias("other")).agg(F.min("size").alias("low"), F.max("size").alias("high"))
     size = F.col("size")
     low, high = F.greatest("low", F.ceil(similarity * size / 100)), F.least("high", F.floor(100 * size / similarity))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
+from barlake.llm.worker_memory import hold
+
 WORDS = 5
 #: Words a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 500_000
@@ -24,6 +26,11 @@ class _Hashes(dict):
 _hashes = _Hashes()
 
 
+def remember() -> None:
+    """Say that this worker's tasks are about shingles."""
+    hold("shingles", _hashes.clear)
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit hashes evenly."""
     values = (values ^ (values >> _SHIFT)) * _FACTOR

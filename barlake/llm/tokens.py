@@ -14,6 +14,8 @@ import re
 from array import array
 from functools import lru_cache
 
+from barlake.llm.worker_memory import hold
+
 WORD_FILE = "word_bpe_49k.json"
 BYTE_FILE = "byte_bpe_50k.json"
 
@@ -121,13 +123,21 @@ class ByteEncoder:
         return b"".join(parts[1:])
 
 
-@lru_cache(maxsize=4)
+_encoders: dict[tuple[type, str], WordEncoder | ByteEncoder] = {}
+
+
+def _encoder(kind: type, path: str) -> WordEncoder | ByteEncoder:
+    hold("tokens", _encoders.clear)
+    if (kind, path) not in _encoders:
+        _encoders[kind, path] = kind(path)
+    return _encoders[kind, path]
+
+
 def word_encoder(path: str) -> WordEncoder:
     """This worker's word encoder for a file."""
-    return WordEncoder(path)
+    return _encoder(WordEncoder, path)
 
 
-@lru_cache(maxsize=4)
 def byte_encoder(path: str) -> ByteEncoder:
     """This worker's byte-level encoder for a file."""
-    return ByteEncoder(path)
+    return _encoder(ByteEncoder, path)

@@ -19,8 +19,8 @@ from barlake.session import new_work_dir
 from barlake.sources.paths import remove_path
 
 
-#: Name of a helper column that no input should have.
-ROW = "_corpus_row"
+#: Names of helper columns that no input should have.
+ROW, DOCUMENT, COPIES, COPY = "_corpus_row", "_corpus_document", "_corpus_copies", "_corpus_copy"
 
 
 def _row() -> Column:
@@ -46,7 +46,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace every secret in the texts; all documents stay."""
-    return secrets.mask_secrets(secrets.find_secrets(docs)).select(docs.columns)
+    whole = docs.select("text", "source", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias(DOCUMENT))
+    masked = secrets.mask_secrets(secrets.find_secrets(whole))
+    return masked.select(*(F.col("text" if c == "text" else f"{DOCUMENT}.`{c}`").alias(c) for c in docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -56,9 +58,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     of it fits.  Texts without words add nothing and go.
     """
     taken = mixing.mix(docs.select(_row().alias("doc_id"), "source", "text")).where("size > 0")
-    copies = taken.groupBy(F.col("doc_id").alias(ROW)).agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_corpus_copies"))
-    rows = docs.withColumn(ROW, _row()).join(copies.where("_corpus_copies > 0"), ROW)
-    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_corpus_copies"))).select(docs.columns)
+    copies = taken.groupBy(F.col("doc_id").alias(ROW)).agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias(COPIES))
+    rows = docs.withColumn(ROW, _row()).join(copies.where(F.col(COPIES) > 0), ROW)
+    return rows.withColumn(COPY, F.explode(F.sequence(F.lit(1), COPIES))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

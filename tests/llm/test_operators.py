@@ -3,8 +3,11 @@
 All texts, credentials and addresses are made up for the tests.
 """
 
+import math
 import random
 import re
+import time
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -233,6 +236,57 @@ def test_phone_numbers_of_each_country_are_replaced(spark):
     assert found[len(phones):] == [f"call {x}, now" for x in others]
 
 
+def test_numbers_that_are_no_phone_numbers_stay(spark):
+    # Made-up times, order numbers and phone numbers.
+    texts = ["at 1709251200 order 4815162342", "ids 1709251200,1709251500", "phone: 2025550143", "202-5550143 or 202555-0143"]
+    found = [r.text for r in pii.replace_personal_data(table(spark, texts), key="k").orderBy("doc_id").collect()]
+    assert found[:2] == texts[:2]
+    assert re.fullmatch(r"phone: \d{10}", found[2]) and re.fullmatch(r"\d{3}-\d{7} or \d{6}-\d{4}", found[3])
+    assert found[2] != texts[2] and found[3] != texts[3]
+
+
+def test_names_without_titles_and_accounts_are_replaced(spark):
+    # Made-up people; the account numbers are the usual examples of their form.
+    texts = ["Dr Brown met John Smith. Smith and Prof. Jane Green left.", "pay DE89 3704 0044 0532 0130 00 or GB82WEST12345698765432 now", "Order AB12, john smith, Paris"]
+    found = [r.text for r in pii.replace_personal_data(table(spark, texts), key="k").orderBy("doc_id").collect()]
+    first = re.fullmatch(r"Dr (\w+) met (\w+) (\w+)\. (\w+) and Prof\. (\w+) (\w+) left\.", found[0])
+    assert first[3] == first[4] and not {"Brown", "John", "Smith", "Jane", "Green"} & set(first.groups())
+    accounts = re.fullmatch(r"pay (DE\d\d \d{4} \d{4} \d{4} \d{4} \d\d) or (GB\d\dWEST\d{14}) now", found[1])
+    for account, old in zip(accounts.groups(), ("DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"), strict=True):
+        digits = account.replace(" ", "")
+        assert account != old and int("".join(str(int(c, 36)) for c in digits[4:] + digits[:4])) % 97 == 1
+    assert found[2] == texts[2]
+
+
+def test_long_texts_take_time_in_proportion(spark):
+    # Made-up server logs, each line with a digest and an address.
+    def seconds(lines):
+        text = "\n".join(f"request {k:032x} from user{k}@mail.example.com" for k in range(lines))
+        start = time.monotonic()
+        masked = secrets.mask_secrets(secrets.find_secrets(table(spark, [text])))
+        replaced = pii.replace_personal_data(masked, key="k").first().text
+        assert replaced.count("[SECRET]") == replaced.count("@example.org") == lines
+        return time.monotonic() - start
+
+    seconds(100)
+    assert seconds(16_000) < 8 * seconds(4000)
+
+
+def test_signs_are_no_letters_and_long_words_are_scored_whole():
+    assert language.words_of("½ ² Ⅷ 12") == [] and language.words_of("Ab½c d") == ["ab", "c", "d"]
+    chances = {"▁": 0.1, "a": 0.2, "b": 0.3, "▁a": 0.4, "ab": 0.5, "": 1e-9}
+    scorer = language.Scorer((["x"], [0.0], {piece: [float(np.log(p))] for piece, p in chances.items()}))
+    for word in ("ab" * 60, "z" * 100, "abz" * 500):
+        text, ways = "▁" + word, [Fraction(1)] + [Fraction(0)] * (len(word) + 1)
+        for i in range(len(text)):
+            for j in (i + 1, i + 2):
+                chance = chances.get(text[i:j], chances[""] if j == i + 1 else 0)
+                if j <= len(text):
+                    ways[j] += ways[i] * Fraction(chance)
+        expected = math.log(ways[-1].numerator) - math.log(ways[-1].denominator)
+        assert scorer.words([word])[0, 0] == pytest.approx(expected)
+
+
 def test_colliding_surrogates_are_drawn_again(spark, monkeypatch):
     few = lambda kind, entity, seed, draw: F.substring(seed, 1, 1)
     monkeypatch.setattr(pii, "_surrogate", few)
