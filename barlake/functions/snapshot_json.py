@@ -68,32 +68,24 @@ def _has_all_fields(item_keys: Column) -> Column:
     return present
 
 
-def _snapshot_from(typed: Column, keyed: Column, body: Column) -> Column:
+def _is_snapshot(typed: Column, keyed: Column, single: Column) -> Column:
     valid = (
-        is_one_value(body)
+        single
         & typed[_CORRUPT].isNull()
         & typed["timestamp"].isNotNull()
         & typed["data"].isNotNull()
         & F.coalesce(F.forall(F.map_values(keyed["data"]), _has_all_fields), F.lit(False))
     )
-    valid = F.coalesce(valid, F.lit(False))
-    return F.struct(
-        valid.alias("valid"),
-        F.when(valid, typed["timestamp"]).alias("timestamp"),
-        F.when(valid, typed["data"]).alias("data"),
-    )
+    return F.coalesce(valid, F.lit(False))
 
 
-def parse_snapshot(body: Column) -> Column:
-    """``struct<valid, timestamp, data>`` for one feed answer.
+def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
+    """``df`` plus ``columns``, each computed once however many later columns and filters use it.
 
-    ``timestamp`` and ``data`` are null unless the answer is valid; ``data``
-    maps item id to the four typed fields and keeps repeated keys.  Prefer
-    :func:`with_snapshot` on whole tables: it parses each body once.
+    They come out of a generator, so filters on them stay above it and the optimizer cannot
+    copy their expressions.
     """
-    typed = F.from_json(body, TYPED_SCHEMA, _PERMISSIVE)
-    keyed = F.from_json(body, ITEM_KEYS_SCHEMA, _STRICT)
-    return _snapshot_from(typed, keyed, body)
+    return df.select("*", F.inline_outer(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
 
 
 def _fields_of(item_map: Column) -> Column:
@@ -101,25 +93,26 @@ def _fields_of(item_map: Column) -> Column:
 
 
 def with_snapshot(df: DataFrame, body: str = "body", name: str = "snapshot") -> DataFrame:
-    """``df`` plus a ``snapshot`` column as :func:`parse_snapshot` gives it.
+    """``df`` plus a ``snapshot`` column: ``struct<valid, timestamp, data>``.
+
+    ``timestamp`` and ``data`` are null unless the answer is valid; ``data``
+    maps item id to the four typed fields and keeps repeated keys.
 
     Each body is read once with :data:`FAST_SCHEMA`, which settles every
     document except those it cannot fit (broken ones, and valid ones whose
     extra item keys hold non-integers); only those are read again with the
-    typed and key readings.  The readings run inside generators, so filters
-    on their result stay above them and the optimizer cannot copy a parse
-    into each predicate.
+    typed and key readings.  Readings and validity are computed once
+    (:func:`with_computed`); ``data`` is built where a query uses it.
     """
     b = F.col(body)
-    fast = df.select("*", F.inline_outer(F.array(F.struct(F.from_json(b, FAST_SCHEMA, _PERMISSIVE).alias("_fast"), is_one_value(b).alias("_single")))))
+    fast = with_computed(df, _fast=F.from_json(b, FAST_SCHEMA, _PERMISSIVE), _single=is_one_value(b))
     fast_fits = F.col("_fast").isNotNull() & F.col("_fast")[_CORRUPT].isNull()
-    second = F.array(
-        F.struct(
-            F.when(~fast_fits & b.isNotNull(), F.from_json(b, TYPED_SCHEMA, _PERMISSIVE)).alias("_typed"),
-            F.when(~fast_fits & b.isNotNull(), F.from_json(b, ITEM_KEYS_SCHEMA, _STRICT)).alias("_keyed"),
-        )
+    unread = ~fast_fits & b.isNotNull()
+    both = with_computed(
+        fast,
+        _typed=F.when(unread, F.from_json(b, TYPED_SCHEMA, _PERMISSIVE)),
+        _keyed=F.when(unread, F.from_json(b, ITEM_KEYS_SCHEMA, _STRICT)),
     )
-    both = fast.select("*", F.inline_outer(second))
 
     fast_data = F.col("_fast")["data"]
     fast_valid = (
@@ -129,16 +122,15 @@ def with_snapshot(df: DataFrame, body: str = "body", name: str = "snapshot") ->
         & fast_data.isNotNull()
         & F.coalesce(F.forall(F.map_values(fast_data), lambda m: F.coalesce(_has_all_fields(m), F.lit(False))), F.lit(False))
     )
-    slow = _snapshot_from(F.col("_typed"), F.col("_keyed"), b)
-    valid = F.when(fast_fits, F.coalesce(fast_valid, F.lit(False))).otherwise(slow["valid"])
+    slow_valid = _is_snapshot(F.col("_typed"), F.col("_keyed"), F.col("_single"))
+    judged = with_computed(both, _valid=F.when(fast_fits, F.coalesce(fast_valid, F.lit(False))).otherwise(slow_valid))
+    fast_items = F.transform_values(fast_data, lambda _k, m: _fields_of(m))
     snapshot = F.struct(
-        valid.alias("valid"),
-        F.when(fast_fits, F.when(fast_valid, F.col("_fast")["timestamp"])).otherwise(slow["timestamp"]).alias("timestamp"),
-        F.when(fast_fits, F.when(fast_valid, F.transform_values(fast_data, lambda _k, m: _fields_of(m)))).otherwise(
-            slow["data"]
-        ).alias("data"),
+        F.col("_valid").alias("valid"),
+        F.when(F.col("_valid"), F.when(fast_fits, F.col("_fast")["timestamp"]).otherwise(F.col("_typed")["timestamp"])).alias("timestamp"),
+        F.when(F.col("_valid"), F.when(fast_fits, fast_items).otherwise(F.col("_typed")["data"])).alias("data"),
     )
-    return both.select(*[F.col(c) for c in df.columns], snapshot.alias(name))
+    return judged.select(*[F.col(c) for c in df.columns], snapshot.alias(name))
 
 
 def reject_reason(body: Column, valid: Column) -> Column:
@@ -167,4 +159,4 @@ def reject_reason(body: Column, valid: Column) -> Column:
 def item_entry(data: Column, item: str) -> Column:
     """The fields of ``item`` in a parsed ``data`` map; the later entry when the key repeats."""
     matches = F.filter(F.map_entries(data), lambda e: e["key"] == F.lit(item))
-    return F.when(F.size(matches) > 0, F.element_at(matches, -1)["value"])
+    return F.try_element_at(matches, F.lit(-1))["value"]

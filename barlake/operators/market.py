@@ -125,7 +125,9 @@ def price_forecast(merged: DataFrame) -> DataFrame:
     mid = (F.col("avgHighPrice").cast("double") + F.col("avgLowPrice").cast("double")) / 2
     earlier = Window.partitionBy(ITEM_TAG).orderBy("_time").rowsBetween(-max(FORECAST_SPANS), -1)
     bars = bars.select(ITEM_TAG, "_time", mid.alias("mid"))
-    seen = bars.withColumn("past", F.reverse(F.collect_list(F.log("mid")).over(earlier))).where(F.size("past") > 0)
+    seen = bars.withColumn("past", F.reverse(F.collect_list(F.log("mid")).over(earlier))).withColumn(
+        "last", F.lag("mid").over(Window.partitionBy(ITEM_TAG).orderBy("_time"))
+    ).where(F.size("past") > 0)
 
     def forecast(span: int, weight: float) -> Column:
         last = F.get("past", F.lit(0))
@@ -138,4 +140,5 @@ def price_forecast(merged: DataFrame) -> DataFrame:
     choices = [(span, weight) for span in FORECAST_SPANS for weight in FORECAST_WEIGHTS]
     errors = seen.where(~late).agg(*[F.avg(F.abs(forecast(*c) - F.log("mid"))) for c in choices]).first()
     best = min(zip(errors, choices), key=lambda e: e[0])[1] if errors[0] is not None else (1, 0.0)
-    return seen.where(late).select(ITEM_TAG, "_time", "mid", F.exp(forecast(*best)).alias("predicted"))
+    predicted = F.exp(forecast(*best)) if best[1] else F.col("last")
+    return seen.where(late).select(ITEM_TAG, "_time", "mid", predicted.alias("predicted"))

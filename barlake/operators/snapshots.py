@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.snapshot_json import is_json_object, item_entry, reject_reason, with_snapshot
+from barlake.functions.snapshot_json import is_json_object, item_entry, reject_reason, with_computed, with_snapshot
 from barlake.functions.timefn import epoch_instant
 from barlake.schema import BAR_MEASUREMENT, FIELDS, ITEM_TAG
 
@@ -25,6 +25,12 @@ def parsed(feed: DataFrame) -> DataFrame:
     return with_snapshot(feed)
 
 
+def _valid_once(feed: DataFrame) -> DataFrame:
+    """Valid answers with their ``snapshot``, without copies, so that only documents are shuffled and never their entries."""
+    rows = parsed(feed.select(*_ID, "body")).select(*_ID, "snapshot")
+    return rows.where("snapshot.valid").dropDuplicates(["response_id"])
+
+
 def snapshot_parse(feed: DataFrame) -> DataFrame:
     """One row per answer: ``response_id, slot, page, valid, timestamp, n_items``.
 
@@ -52,26 +58,21 @@ def snapshot_rejects(feed: DataFrame) -> DataFrame:
 
 def snapshot_explode(feed: DataFrame) -> DataFrame:
     """One row per valid answer and ``data`` entry as written, repeated keys included."""
-    entries = parsed(feed).select(*_ID, F.posexplode("snapshot.data").alias("pos", ITEM_TAG, "item"))
-    return entries.select(*_ID, "pos", ITEM_TAG, *[F.col("item")[f].alias(f) for f in FIELDS]).distinct().drop("pos")
+    entries = _valid_once(feed).select(*_ID, F.explode("snapshot.data").alias(ITEM_TAG, "item"))
+    return entries.select(*_ID, ITEM_TAG, *[F.col("item")[f].alias(f) for f in FIELDS])
 
 
 def points_build(feed: DataFrame) -> DataFrame:
     """Tagged points of every valid answer: measurement ``itemData``, item key, document time."""
-    entries = parsed(feed).select(
-        "response_id",
-        F.col("snapshot.timestamp").alias("ts"),
-        F.posexplode("snapshot.data").alias("pos", ITEM_TAG, "item"),
-    )
-    pts = entries.select(
+    timed = _valid_once(feed).select("response_id", epoch_instant(F.col("snapshot.timestamp")).alias("_time"), "snapshot.data")
+    entries = timed.where(F.col("_time").isNotNull()).select("response_id", "_time", F.explode("data").alias(ITEM_TAG, "item"))
+    return entries.select(
         "response_id",
-        "pos",
         F.lit(BAR_MEASUREMENT).alias("_measurement"),
         ITEM_TAG,
-        epoch_instant(F.col("ts")).alias("_time"),
+        "_time",
         *[F.col("item")[f].alias(f) for f in FIELDS],
     )
-    return pts.where(F.col("_time").isNotNull()).distinct().drop("pos")
 
 
 def snapshot_keys(feed: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def snapshot_keys(feed: DataFrame) -> DataFrame:
 
 def snapshot_item_lookup(feed: DataFrame, item: str = "2") -> DataFrame:
     """One item's fields out of each valid snapshot that holds it, without flattening the rest."""
-    rows = parsed(feed).select(*_ID, item_entry(F.col("snapshot.data"), str(item)).alias("item"))
+    rows = with_computed(parsed(feed), item=item_entry(F.col("snapshot.data"), str(item)))
     return rows.where(F.col("item").isNotNull()).select(*_ID, *[F.col("item")[f].alias(f) for f in FIELDS]).distinct()
 
 
@@ -99,7 +100,7 @@ def duplicate_item_keys(feed: DataFrame) -> DataFrame:
     A cheap per-row test keeps only documents with a repeated key, so the
     counting shuffle sees few rows.
     """
-    docs = parsed(feed).select(*_ID, F.map_keys("snapshot.data").alias("keys"))
+    docs = with_computed(parsed(feed), keys=F.map_keys("snapshot.data")).select(*_ID, "keys")
     docs = docs.where(F.size(F.array_distinct("keys")) < F.size("keys")).distinct()
     keys = docs.select(*_ID, F.explode("keys").alias(ITEM_TAG))
     counted = keys.groupBy(*_ID, ITEM_TAG).agg(F.count(F.lit(1)).alias("occurrences"))

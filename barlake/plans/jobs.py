@@ -30,6 +30,7 @@ from barlake.operators import query as qy
 from barlake.operators import rollups as ru
 from barlake.operators import snapshots as sn
 from barlake.operators.audit import bucket_feed_audit as feed_audit
+from barlake.operators.episodes import price_spikes as spikes
 from barlake.operators.outliers import price_outlier_flags as outlier_flags
 from barlake.plans import backfill as bf
 from barlake.plans import history as hs
@@ -251,6 +252,11 @@ def price_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ru.price_moves(pt.merge_points(_stored(spark, tables_dir)), MIN_PRICE_MOVE)
 
 
+def price_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every episode in which an item's price jumps and is back within an hour."""
+    return spikes(pt.merge_points(_stored(spark, tables_dir)))
+
+
 # The feed.
 
 

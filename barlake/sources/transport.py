@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.session import new_work_dir
+
 FETCH_SCHEMA = "slot bigint, page int, status int, body string"
 
 
@@ -49,16 +51,20 @@ class ReplayTransport:
 
     Attempts are ordered by ``fetched_at``, then ``response_id``.  Requests need
     ``attempt``, the number of answers the pair has had; past its last attempt a pair
-    gets no row.
+    gets no row.  The order is worked out once, without the bodies, and stored.
     """
 
     def __init__(self, attempts: DataFrame):
         order = Window.partitionBy("slot", "page").orderBy("fetched_at", "response_id")
-        single = attempts.dropDuplicates(["response_id"])
-        self.attempts = single.withColumn("attempt", F.row_number().over(order).cast("bigint") - 1)
+        single = attempts.select("slot", "page", "fetched_at", "response_id").distinct()
+        numbered = single.select("slot", "page", "response_id", (F.row_number().over(order).cast("bigint") - 1).alias("attempt"))
+        order_dir = new_work_dir(attempts.sparkSession, "attempt-order")
+        numbered.write.parquet(order_dir)
+        self.attempts, self.order = attempts, attempts.sparkSession.read.parquet(order_dir)
 
     def fetch(self, pairs: DataFrame) -> DataFrame:
-        answered = self.attempts.join(pairs, ["slot", "page", "attempt"], "left_semi")
+        asked = self.order.join(pairs, ["slot", "page", "attempt"], "left_semi").select("response_id")
+        answered = self.attempts.join(asked, "response_id", "left_semi").dropDuplicates(["response_id"])
         return answered.select("slot", "page", "status", "body")
 
 
