@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.llm.components import components, kept
+from barlake.llm.components import components, kept, sent_if_few
 from barlake.llm.shingles import all_shingles, mixed, remember, shared, shingles
 from barlake.llm.worker_memory import batch_bytes
 
@@ -31,8 +31,6 @@ from barlake.llm.worker_memory import batch_bytes
 SIMILARITY = 80
 #: Counters for common shingles; the array sent to tasks has a byte for each.
 SLOTS = 1 << 22
-#: Ids that are sent to tasks to pick their texts; more are joined by a shuffle.
-SENT_IDS = 1_000_000
 #: Bytes of the pairs of texts that a worker is given at once.
 PAIR_BYTES = 8_000_000
 
@@ -115,11 +113,6 @@ def _signatures(docs: DataFrame, common: Broadcast, similarity: int) -> DataFram
     return docs.mapInArrow(sign, "doc_id long, size long, f1 long, f2 long, prefix array<long>")
 
 
-def sent_if_few(ids: DataFrame) -> DataFrame:
-    """Stored ids marked to be sent to every task if they are at most :data:`SENT_IDS`."""
-    return F.broadcast(ids) if ids.limit(SENT_IDS + 1).count() <= SENT_IDS else ids
-
-
 def _linked(pairs: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
     """Those pairs (a, b) whose whole texts are similar enough."""
 

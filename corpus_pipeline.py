@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm import mixing, packing, quality, secrets, shingle_join
-from barlake.llm.components import kept
+from barlake.llm.components import kept, sent_if_few
 from barlake.llm.tokens import BYTE_FILE, tokenizer_path
 from barlake.session import new_work_dir
 from barlake.sources.paths import remove_path
@@ -41,7 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     one all stay.
     """
     copies = shingle_join.link_documents(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(shingle_join.sent_if_few(kept(copies)), "doc_id", "left_anti")
+    return docs.join(sent_if_few(kept(copies)), "doc_id", "left_anti")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
