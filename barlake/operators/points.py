@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.merge import any_field_set, largest_value, latest_value
 from barlake.functions.timefn import normalize_time
-from barlake.schema import FIELDS, ITEM_TAG, KEY
+from barlake.schema import BAR_MEASUREMENT, FIELDS, ITEM_TAG, KEY
 
 
 def record_times(records: DataFrame, precision: str = "s") -> DataFrame:
@@ -113,3 +113,10 @@ def replay_conflicts(stored: DataFrame) -> DataFrame:
         F.max(F.struct("write_seq", "_value"))["_value"].alias("kept_value"),
     )
     return per_field.where(F.col("n_values") >= 2)
+
+
+def priced_bars(merged: DataFrame) -> DataFrame:
+    """``itemID, _time, price`` of the merged bars with both prices above zero; the price is their mean."""
+    high, low = F.col("avgHighPrice"), F.col("avgLowPrice")
+    bars = merged.where((F.col("_measurement") == BAR_MEASUREMENT) & (high > 0) & (low > 0))
+    return bars.select(ITEM_TAG, "_time", ((high.cast("double") + low.cast("double")) / 2).alias("price"))

@@ -30,7 +30,9 @@ from barlake.operators import query as qy
 from barlake.operators import rollups as ru
 from barlake.operators import snapshots as sn
 from barlake.operators.audit import bucket_feed_audit as feed_audit
+from barlake.operators.companions import comoving_items as companions
 from barlake.operators.episodes import price_spikes as spikes
+from barlake.operators.levels import price_level_shifts as level_shifts
 from barlake.operators.outliers import price_outlier_flags as outlier_flags
 from barlake.plans import backfill as bf
 from barlake.plans import history as hs
@@ -257,6 +259,16 @@ def price_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spikes(pt.merge_points(_stored(spark, tables_dir)))
 
 
+def price_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every item's lasting price levels: when each began and ended, and its median price."""
+    return level_shifts(pt.merge_points(_stored(spark, tables_dir)))
+
+
+def comoving_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of items whose prices move together, with their correlation."""
+    return companions(pt.merge_points(_stored(spark, tables_dir)))
+
+
 # The feed.
 
 
