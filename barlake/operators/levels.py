@@ -6,6 +6,8 @@ opens a level and a slow rise is followed by as many levels as it is worth.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -58,11 +60,13 @@ def cut_levels(logs: np.ndarray, min_bars: int = MIN_BARS, level_cost: float = L
     return bounds[::-1]
 
 
-def _item_levels(bars: pd.DataFrame) -> pd.DataFrame:
-    bars = bars.sort_values("at", ignore_index=True)
-    item, times, logs = bars[ITEM_TAG], bars["at"], np.log(bars["price"].to_numpy())
-    rows = [(item[0], times[a], times[b - 1], b - a, np.exp(np.median(logs[a:b]))) for a, b in cut_levels(logs)]
-    return pd.DataFrame(rows, columns=[ITEM_TAG, "start", "end", "n_bars", "level_price"])
+def _levels(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        rows = []
+        for item, times, prices in zip(frame[ITEM_TAG], frame["at"], frame["prices"], strict=True):
+            logs = np.log(prices)
+            rows += [(item, times[a], times[b - 1], b - a, np.exp(np.median(logs[a:b]))) for a, b in cut_levels(logs)]
+        yield pd.DataFrame(rows, columns=[ITEM_TAG, "start", "end", "n_bars", "level_price"])
 
 
 def price_level_shifts(merged: DataFrame) -> DataFrame:
@@ -75,7 +79,8 @@ def price_level_shifts(merged: DataFrame) -> DataFrame:
     Items are cut independently.  The merge leaves an item one bar per slot, some 105,000 a
     year, so a task's share grows with the length of history and not with the writes.
     """
-    bars = priced_bars(merged).select(ITEM_TAG, F.unix_micros("_time").alias("at"), "price")
-    levels = bars.groupBy(ITEM_TAG).applyInPandas(_item_levels, _LEVELS)
+    bar = F.struct(F.unix_micros("_time").alias("at"), "price")
+    items = priced_bars(merged).groupBy(ITEM_TAG).agg(F.array_sort(F.collect_list(bar)).alias("bars"))
+    levels = items.select(ITEM_TAG, "bars.at", F.col("bars.price").alias("prices")).mapInPandas(_levels, _LEVELS)
     start, end = (F.timestamp_micros(c).alias(f"{c}_time") for c in ("start", "end"))
     return levels.select(ITEM_TAG, start, end, "n_bars", "level_price")
