@@ -3,7 +3,8 @@
 A run finds the slot and page pairs that have no ledger row, loads each one's
 chosen valid answer (the latest ``fetched_at``, then greatest
 ``response_id``), appends the points under one new ``write_seq`` and only then
-appends the ledger rows.  Invalid answers are quarantined and their pairs stay
+appends the ledger rows.  Answers whose points no timestamp can hold are quarantined
+but committed.  Invalid answers are quarantined and their pairs stay
 pending.  A run that stops between the two writes leaves points without a
 ledger row; the rerun loads those pairs again and the merge on read makes the
 repeat harmless.
@@ -16,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.functions.timefn import epoch_instant
 from barlake.operators.bucket import clustered, next_write_seq, read_bucket, write_batch, write_rows
 from barlake.operators.ledger import append_ledger, append_rejects, ledger_gaps, read_ledger
 from barlake.operators.points import merge_batch, merge_points
@@ -132,7 +134,10 @@ def incremental_backfill(
 
         rejected = 0
         if quarantine_dir is not None:
-            rejects = typed.where(F.col("reason").isNotNull()).select("response_id", "slot", "page", "status", "reason")
+            # A valid answer whose time no timestamp can hold commits its slot, but none of its points can be stored.
+            no_time = F.when(F.col("valid") & epoch_instant(F.col("timestamp")).isNull(), F.lit("unusable_time"))
+            rejects = typed.select("response_id", "slot", "page", "status", F.coalesce("reason", no_time).alias("reason"))
+            rejects = rejects.where(F.col("reason").isNotNull())
             append_rejects(rejects.withColumn("write_seq", F.lit(seq)), quarantine_dir)
             rejected = rejects.select("response_id").distinct().count()
 

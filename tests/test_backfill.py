@@ -91,3 +91,14 @@ def test_settling_holds_back_recent_slots(spark, work_dir):
     report = incremental_backfill(spark, f, f"{work_dir}/b", f"{work_dir}/l", START, START + 1200, settle_seconds=600)
     assert sorted(r.slot for r in read_ledger(spark, f"{work_dir}/l").collect()) == [START, START + 300]
     assert report.pairs_loaded == 2
+
+
+def test_answers_with_unusable_times_are_reported(spark, work_dir):
+    # Made-up answers: one has a time far beyond what a timestamp can hold.
+    rows = [(k, START + 300 * k, 0, at(START, 900), 200, body(START + 300 * k, {"2": (10, 9, 1, 1)}, ts)) for k, ts in enumerate((None, 10**17))]
+    bucket, ledger, quarantine = f"{work_dir}/b", f"{work_dir}/l", f"{work_dir}/q"
+    answers = spark.createDataFrame(rows, FEED_SCHEMA)
+    report = incremental_backfill(spark, answers, bucket, ledger, START, START + 600, quarantine_dir=quarantine)
+    assert (report.pairs_loaded, report.rejected) == (2, 1)
+    assert merged_rows(spark, bucket) == [("2", START, 10, 9)]
+    assert [(r.response_id, r.reason) for r in spark.read.parquet(quarantine).collect()] == [(1, "unusable_time")]
