@@ -10,6 +10,7 @@ merge of the filtered rows equals the filtered merge.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from barlake.operators.bucket import day_bounds, with_day
 from barlake.operators.points import merge_points
 from barlake.operators.query import tag_filter, time_range
 from barlake.schema import FIELDS, HISTORY_COLUMNS, ITEM_TAG, KEY
+from barlake.session import checkpoint_root
 
 # The fixed history query, with the bucket, item and time bounds as named
 # parameters.  The merge keeps, per field, the non-null value of the greatest
@@ -151,7 +153,24 @@ def unreadable_requests(requests: DataFrame) -> DataFrame:
     return request_bounds(requests).where(~F.col("readable")).select("request_id")
 
 
-def history_request_batch(requests: DataFrame, stored: DataFrame) -> DataFrame:
+#: Pairs of a point and a request that a task of a request batch compares, about.
+PAIRS_PER_TASK = 4_000_000
+
+
+def _day_parts(stored: DataFrame, per_day: DataFrame, pairs_per_task: int) -> tuple[DataFrame, int]:
+    """``itemID, day, parts`` of the requested days that have points, and the tasks that answering them takes.
+
+    A day whose points meet more than ``pairs_per_task`` pairs is cut into several parts.
+    """
+    checkpoint_root(stored.sparkSession)
+    asked = per_day.groupBy(ITEM_TAG, "day").agg(F.count("*").alias("asks"))
+    points = stored.groupBy(ITEM_TAG, "day").agg(F.count("*").alias("points"))
+    pairs = points.join(asked, [ITEM_TAG, "day"]).select(ITEM_TAG, "day", (F.col("points") * F.col("asks")).alias("pairs")).checkpoint()
+    tasks = math.ceil((pairs.agg(F.sum("pairs")).first()[0] or 1) / pairs_per_task)
+    return pairs.select(ITEM_TAG, "day", F.ceil(F.col("pairs") / pairs_per_task).cast("int").alias("parts")), tasks
+
+
+def history_request_batch(requests: DataFrame, stored: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """Every readable request's history rows in one job.
 
     Each request is spread over the UTC days its range shares with the bucket; the bucket is
@@ -159,6 +178,10 @@ def history_request_batch(requests: DataFrame, stored: DataFrame) -> DataFrame:
     requests on (item, day), then the exact bounds apply.  Joining on the day
     as well as the item keeps a popular item's points from pairing with every
     request for it.
+
+    The answer can be far larger than both tables, so the join is spread by its pairs, not
+    by its input: the days of a popular item are cut into parts, each with some of the
+    points and all requests, and there are as many tasks as the pairs need.
     """
     bounds = request_bounds(requests).where(F.col("readable") & (F.col("start_time") < F.col("stop_time")))
     asks = requests.select("request_id", F.col("item_arg").alias(ITEM_TAG), F.col("measurement").alias("want"))
@@ -171,12 +194,17 @@ def history_request_batch(requests: DataFrame, stored: DataFrame) -> DataFrame:
     days = F.when(first_day <= last_day, F.sequence(first_day, last_day, F.expr("INTERVAL 1 DAY")))
     per_day = asks.select("*", F.explode(days).alias("day"))
 
-    wanted = per_day.select(ITEM_TAG, "day").distinct()
+    days, tasks = _day_parts(stored, per_day, pairs_per_task)
     rows = stored.select(*KEY, *FIELDS, "write_seq", "day")
-    rows = rows.join(wanted, [ITEM_TAG, "day"], "left_semi")
+    rows = rows.join(days, [ITEM_TAG, "day"], "left_semi")
     merged = merge_points(rows.drop("day")).withColumn("day", utc_day(F.col("_time")))
 
-    hits = merged.join(per_day, [ITEM_TAG, "day"])
+    place = [ITEM_TAG, "day", "part"]
+    merged = merged.join(days, [ITEM_TAG, "day"]).withColumn("part", F.pmod(F.xxhash64("_measurement", "_time"), "parts").cast("int"))
+    per_part = per_day.join(days, [ITEM_TAG, "day"]).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    if tasks > 1:
+        merged, per_part = merged.repartition(tasks, *place), per_part.repartition(tasks, *place)
+    hits = merged.join(per_part, place)
     hits = hits.where(
         (F.col("_time") >= F.col("start_time"))
         & (F.col("_time") < F.col("stop_time"))

@@ -101,3 +101,18 @@ def test_parameters_are_data(spark):
     assert hs.parameterized_query(spark, stored, "3", "-10h", now=now).columns == [
         "_time", "itemID", "avgHighPrice", "avgLowPrice", "highPriceVolume", "lowPriceVolume"
     ]
+
+
+def test_requests_for_one_item_are_answered_by_many_tasks(spark):
+    stored = spark.range(400).selectExpr(
+        "'itemData' AS _measurement", "'2' AS itemID", "timestamp_seconds(60 * id) AS _time", "id AS avgHighPrice", "id AS avgLowPrice",
+        "id AS highPriceVolume", "id AS lowPriceVolume", "1L AS write_seq",
+    )
+    requests = spark.range(50).selectExpr(
+        "id AS request_id", "'2' AS item_arg", "cast(null AS string) AS measurement", "'0' AS start_arg", "cast(null AS string) AS stop_arg",
+        "timestamp_seconds(60 * 400) AS asked_at",
+    )
+    found = hs.history_request_batch(requests, stored, pairs_per_task=1000)
+    sizes = [row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400 * 50 and max(sizes) < 400 * 50 / 2
+    assert found.select("request_id", "_time").distinct().count() == 400 * 50
