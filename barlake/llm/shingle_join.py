@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from barlake.llm.components import components, kept, sent_if_few
 from barlake.llm.shingles import all_shingles, mixed, remember, shared, shingles
-from barlake.llm.worker_memory import batch_bytes
+from barlake.session import batch_bytes
 
 #: Least intersection in percent of the union.
 SIMILARITY = 80

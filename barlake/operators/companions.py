@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from barlake.operators.points import priced_bars
 from barlake.schema import ITEM_TAG
-from barlake.session import checkpoint_root
+from barlake.session import batch_bytes, checkpoint_root
 
 QUARTER_SECONDS = 900
 MIN_CORRELATION = 0.9
@@ -29,7 +29,9 @@ MIN_BARS = 10
 RECALL = 0.995
 
 #: Quarters whose random directions are held at once, and numbers of an item table held at once.
-_BLOCK, _CELLS = 2048, 4_000_000
+_BLOCK, _CELLS = 2048, 2_000_000
+#: Bytes of the items' prices that a worker is given at once; an item's own prices are never cut.
+_BATCH_BYTES = 16_000_000
 
 
 def bands_for(items: int, min_correlation: float) -> tuple[int, int]:
@@ -47,12 +49,15 @@ def _moves(frame: pd.DataFrame, start: int, quarters: int) -> np.ndarray:
     prices = np.empty((len(frame), quarters))
     for row, (first, at, seen) in enumerate(zip(frame["first"], frame["at"], frame["prices"], strict=True)):
         prices[row] = np.repeat(np.concatenate([[first], seen]), np.diff(np.concatenate([[0], at - start, [quarters]])))
-    moves = np.log(prices[:, 1:] / prices[:, :-1])
+    moves = prices[:, 1:] / prices[:, :-1]
+    del prices
+    np.log(moves, out=moves)
     spread = np.linalg.norm(moves, axis=1, keepdims=True)
     if quarters > 1:
         moves -= moves.mean(axis=1, keepdims=True)
     length = np.linalg.norm(moves, axis=1, keepdims=True)
-    return np.divide(moves, length, out=np.zeros_like(moves), where=length > 1e-9 * spread)
+    moves /= np.where(length > 1e-9 * spread, length, np.inf)
+    return moves
 
 
 def _sign(first: int, quarters: int, bits: int, bands: int):
@@ -74,6 +79,7 @@ def _sign(first: int, quarters: int, bits: int, bands: int):
                     sides += some @ np.random.default_rng(block).standard_normal((some.shape[1], bits * bands))
                 keys = (sides > 0).reshape(-1, bands, bits) @ (1 << np.arange(bits, dtype=np.int64))
                 yield pd.DataFrame({ITEM_TAG: part[ITEM_TAG], "moves": list(moves), "signature": list(keys)})
+                del moves
 
     return sign
 
@@ -108,9 +114,10 @@ def comoving_items(merged: DataFrame, min_correlation: float = MIN_CORRELATION)
     first, quarters = first or 0, last - first + 1 if n else 1
 
     bits, bands = bands_for(n, min_correlation)
-    signed = items.where(enough).drop("bars").mapInPandas(
-        _sign(first, quarters, bits, bands), f"{ITEM_TAG} string, moves array<double>, signature array<long>"
-    ).checkpoint()
+    with batch_bytes(merged.sparkSession, _BATCH_BYTES):
+        signed = items.where(enough).drop("bars").mapInPandas(
+            _sign(first, quarters, bits, bands), f"{ITEM_TAG} string, moves array<double>, signature array<long>"
+        ).checkpoint()
     places = signed.select(ITEM_TAG, "signature", F.posexplode("signature").alias("band", "key"))
     one, other = (places.toDF(f"item_{x}", f"signature_{x}", "band", "key") for x in "ab")
     # Bits in which a pair at the limit may differ: what is expected, and five standard deviations.

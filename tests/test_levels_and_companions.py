@@ -8,6 +8,7 @@ import statistics
 import numpy as np
 import pytest
 
+from barlake.operators import companions
 from barlake.operators.companions import comoving_items
 from barlake.operators.levels import LEVEL_COST, MIN_BARS, cut_levels, price_level_shifts
 from barlake.operators.points import merge_points
@@ -126,3 +127,23 @@ def test_companions_among_families(spark):
     assert 40 < len(expected) < 300
     check_pairs(comoving_items(merged), expected)
     assert comoving_items(merged.limit(0)).count() == comoving_items(merged.where("itemID = 'still'")).count() == 0
+
+
+def test_workers_are_given_few_items_at_once(spark, monkeypatch):
+    sign = companions._sign
+
+    def watched(*args):
+        def checked(frames):
+            for frame in frames:
+                assert len(frame) <= 5
+                yield from sign(*args)(iter([frame]))
+
+        return checked
+
+    monkeypatch.setattr(companions, "_sign", watched)
+    monkeypatch.setattr(companions, "_BATCH_BYTES", 2000)
+    prices = spark.range(40 * 60).selectExpr(
+        "'itemData' AS _measurement", "cast(id % 40 AS string) AS itemID", "timestamp_seconds(900 * (id div 40)) AS _time",
+        "1000 + (id div 40) * (id div 40) % 17 AS avgHighPrice", "1000L AS avgLowPrice",
+    )
+    assert comoving_items(prices.coalesce(1)).count() == 40 * 39 // 2
