@@ -8,6 +8,8 @@ window fits there, the words are compared one by one.
 
 The documents are read twice: to count the shingles of the benchmark, and to look for the
 prefixes.  Both times a table of bits, of bounded size, tells most other words apart.
+Texts are cut into blocks for that, so a row never carries more than a few dozen words,
+however long its text is.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from barlake.llm.components import kept
 WINDOW = 10
 #: Words of a shingle; a window of fewer words is one shingle.
 SHINGLE = 3
+#: Places of a text that are looked at together.
+BLOCK = 64
 #: Bits of the table that is sent to tasks, as powers of two: 4 MB at most.
 LEAST_BITS, MOST_BITS = 16, 25
 #: Windows that are sent to every task; more are joined by a shuffle.
@@ -38,6 +42,23 @@ def words_of(text: Column) -> Column:
     return F.coalesce(F.array_remove(F.split(plain, " "), ""), F.array().cast("array<string>"))
 
 
+def _places(texts: DataFrame, window: int) -> DataFrame:
+    """A row for every word of ``all``, or one where there is none; the other columns of ``texts`` stay.
+
+    Adds ``at``, the word's place, ``n_words`` of the text, and ``around``, the words around it
+    from place ``first`` on: ``window - 1`` before it and ``window`` after it, as far as there are any.
+    """
+    starts = F.sequence(F.lit(0), F.greatest(F.size("all") - 1, F.lit(0)), F.lit(BLOCK))
+    first = lambda start: F.greatest(start - (window - 1), F.lit(0))
+    blocks = F.transform(starts, lambda start: F.struct(
+        start.alias("start"), first(start).alias("first"), F.slice("all", first(start) + 1, BLOCK + 2 * window).alias("around")
+    ))
+    others = [c for c in texts.columns if c != "all"]
+    blocks = texts.withColumn("n_words", F.size("all")).select(*others, "n_words", F.inline(blocks))
+    last = F.greatest(F.least(F.col("start") + BLOCK, "n_words") - 1, F.lit(0))
+    return blocks.select(*others, "n_words", "first", "around", F.explode(F.sequence("start", last)).alias("at"))
+
+
 def _shingle(words: Column, at: Column, size: int) -> Column:
     """The shingle of ``size`` words from a place on as a hash; null where the words end before."""
     return F.when(at + size <= F.size(words), F.xxhash64(F.lit(size), *(F.get(words, at + k) for k in range(size))))
@@ -90,14 +111,14 @@ def _sent_if_few(windows: DataFrame) -> DataFrame:
     return F.broadcast(windows) if windows.limit(SENT_WINDOWS + 1).count() <= SENT_WINDOWS else windows
 
 
-def _prefixes(docs: DataFrame, windows: DataFrame) -> DataFrame:
+def _prefixes(docs: DataFrame, windows: DataFrame, window: int) -> DataFrame:
     """words, items, shingle, size, offset: each window that may occur, with its rarest shingle."""
     shingles = kept(_with_shingles(windows))
     lookup = _Lookup(shingles)
     if not lookup.sizes:
         return shingles
-    places = docs.select(words_of(F.col("text")).alias("all")).select("all", F.posexplode("all").alias("at", "word"))
-    found = lookup.shingles(F.col("all"), F.col("at"))
+    places = _places(docs.select(words_of(F.col("text")).alias("all")), window)
+    found = lookup.shingles(F.col("around"), F.col("at") - F.col("first"))
     held = places.where(F.coalesce(*found).isNotNull()).select(F.explode(F.array_compact(F.array(*found))).alias("shingle"))
     counted = shingles.join(held.groupBy("shingle").agg(F.count("*").alias("n")), "shingle", "left")
     rarest = F.min_by(F.struct("shingle", "size", "offset"), F.struct("n", "shingle", "offset")).alias("rarest")
@@ -115,18 +136,17 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
     doc_id one by one.  An item without an id marks words but is not listed.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    prefixes = _prefixes(docs, _windows(items, window))
+    prefixes = _prefixes(docs, _windows(items, window), window)
     lookup = _Lookup(prefixes)
 
     # One row for every document, at its first word, and one for every place of a prefix.
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", words_of(F.col("text")).alias("all"))
-    rows = rows.select("*", F.posexplode_outer("all").alias("at", "word"))
-    at, before = F.coalesce("at", F.lit(0)), F.greatest(F.col("at") - (window - 1), F.lit(0))
-    found = lookup.shingles(F.col("all"), at) or [F.lit(None).cast("long")]
+    rows = _places(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", words_of(F.col("text")).alias("all")), window)
+    at, before = F.col("at"), F.greatest(F.col("at") - (window - 1), F.lit(0))
+    found = lookup.shingles(F.col("around"), at - F.col("first")) or [F.lit(None).cast("long")]
     some = F.coalesce(*found).isNotNull()
     rows = kept(rows.where((at == 0) | some).select(
-        "row", "doc_id", at.alias("at"), F.size("all").alias("n_words"), F.when(some, F.array_compact(F.array(*found))).alias("shingles"),
-        before.alias("before"), F.when(some, F.slice("all", before + 1, 2 * window)).alias("near"),
+        "row", "doc_id", "at", "n_words", F.when(some, F.array_compact(F.array(*found))).alias("shingles"),
+        before.alias("before"), F.when(some, F.slice("around", before - F.col("first") + 1, 2 * window)).alias("near"),
     ))
 
     places = rows.select("row", "at", "n_words", "before", "near", F.explode("shingles").alias("shingle")).join(_sent_if_few(prefixes), "shingle")

@@ -136,6 +136,16 @@ def test_passages_match_brute_force(spark, monkeypatch):
     assert [tuple(row) for row in unmatched] == [(k, 0, 0, [], []) for k in range(3)]
 
 
+def test_long_texts_are_searched_in_blocks(spark):
+    words = [f"w{k}" for k in range(1000)]
+    texts = spark.createDataFrame([(1, words), (2, [])], "row long, all array<string>")
+    places = contamination._places(texts, 10).orderBy("row", "at").collect()
+    assert [(x.row, x.at, x.n_words) for x in places] == [*((1, k, 1000) for k in range(1000)), (2, 0, 0)]
+    for x in places[:-1]:
+        assert len(x.around) <= contamination.BLOCK + 20
+        assert x.around[max(x.at - 9, 0) - x.first : x.at + 11 - x.first] == words[max(x.at - 9, 0) : x.at + 11]
+
+
 def test_reports_of_empty_tables_are_empty(spark):
     docs, items = documents(spark, [(1, "a", "en", "s")]), spark.createDataFrame([(1, "a")], "item_id long, text string")
     none = docs.where("doc_id < 0")
