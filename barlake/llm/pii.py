@@ -69,7 +69,7 @@ _PHONES = (
     f"(?<![\\d+(])(?<!\\d[.,/:-])(?!{_DATE})\\(?0[1-9](?:(?:\\.\\d\\d){{4}}|(?:\\)?(?: ?[/-] ?| )?\\d){{7,10}})(?!\\d)",
     f"(?<![\\d+(]){_DIALLED}" "(?:\\+\\d{1,3}[ .-]?)?(?:\\(\\d{2,4}\\)|\\d{3})[ .-]?\\d{3}[ .-]?\\d{4}(?!\\d)",
 )
-#: Kinds with their patterns, in the order in which they are tried.
+#: Kinds with their patterns; of those that can begin with the same character the first that matches counts.
 KINDS = {
     "email": "(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\\.[A-Za-z0-9-]+)+",
     "ip": "(?<![\\d.])(?:(?:25[0-5]|2[0-4]\\d|1?\\d?\\d)\\.){3}(?:25[0-5]|2[0-4]\\d|1?\\d?\\d)(?![\\d]|\\.\\d)",
@@ -80,9 +80,21 @@ KINDS = {
 }
 #: Kinds that the parts of a name have.
 NAMES = ("female", "male", "surname")
+
+
+def _opening(character: str, *kinds: str) -> str:
+    """A pattern of kinds whose matches begin with ``character``; most places in a text are passed over at that."""
+    return f"(?={character})(?:{'|'.join(KINDS[kind] for kind in kinds)})"
+
+
+_OTHERS = f"{_opening('[0-9(+]', 'ip', 'card', 'phone')}|{_opening('\\p{Lu}', 'iban', 'name')}"
 #: The card pattern refers to its own separator, which is the second group of the whole.
-PATTERN = "|".join(KINDS.values()).replace("%d", "2")
-HINT = "|".join(KINDS.values()).replace("%d", "1")
+PATTERN = f"{KINDS['email']}|{_OTHERS}".replace("%d", "2")
+
+
+def _mentions(text: Column) -> Column:
+    """Whether anything in a text matches; only texts with an @ are searched for mail addresses."""
+    return (text.contains("@") & text.rlike(KINDS["email"])) | text.rlike(_OTHERS.replace("%d", "1"))
 
 
 def _kind(value: Column) -> Column:
@@ -191,7 +203,7 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
 def _again(names: Column) -> Column:
     """A pattern of all kinds and of these parts of names, capitalised, without a title."""
     listed = F.array_join(F.reverse(F.array_sort(F.array_distinct(names["entity"]))), "|")
-    return F.concat(F.lit(f"{PATTERN}|(?<!\\p{{L}})(?=\\p{{Lu}})(?iu:"), listed, F.lit(")(?!\\p{L})"))
+    return F.concat(F.lit(f"{PATTERN}|(?=\\p{{Lu}})(?<!\\p{{L}})(?iu:"), listed, F.lit(")(?!\\p{L})"))
 
 
 def _parts(hit: Column, names: Column | None = None) -> Column:
@@ -232,7 +244,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     null with no entities, and texts without any stay as they are.  Every row is kept; rows that repeat get the same text.  A column already called ``n_entities`` is replaced.
     """
     text = F.col("text").cast("string")
-    hint = F.coalesce(text.rlike(HINT), F.lit(False))
+    hint = F.coalesce(_mentions(text), F.lit(False))
     docs = docs.drop("n_entities")
     scanned = docs.where(hint).select(F.struct("*").alias("_doc"), find_spans(text, PATTERN).alias("_found"), F.monotonically_increasing_id().alias("_row"))
     scanned = scanned.withColumn("_names", _names(F.col("_found")))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from barlake.llm import embedding_links, language, mixing, packing, pii, quality, secrets, shingle_join, token_files, token_spans
+from barlake.llm.text_spans import find_spans
 from barlake.llm.tokens import BYTE_FILE, WORD_FILE, ByteEncoder, WordEncoder, encode_whole, tokenizer_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -272,6 +273,21 @@ def test_long_texts_take_time_in_proportion(spark):
     assert seconds(16_000) < 8 * seconds(4000)
 
 
+def test_plain_prose_is_passed_over_quickly(spark):
+    # Made-up words, without any personal data.
+    rng = random.Random(1)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 9))) for _ in range(500)]
+    docs = table(spark, [" ".join(rng.choices(words, k=20_000)) for _ in range(20)]).coalesce(1).cache()
+
+    def seconds(pattern):
+        start = time.monotonic()
+        assert docs.agg(F.sum(F.size(find_spans(F.col("text"), pattern)))).first()[0] == 0
+        return time.monotonic() - start
+
+    seconds(pii.PATTERN)
+    assert min(seconds(pii.PATTERN) for _ in range(2)) < 7 * min(seconds("[0-9]{9}@") for _ in range(2))
+
+
 def test_signs_are_no_letters_and_long_words_are_scored_whole():
     assert language.words_of("½ ² Ⅷ 12") == [] and language.words_of("Ab½c d") == ["ab", "c", "d"]
     chances = {"▁": 0.1, "a": 0.2, "b": 0.3, "▁a": 0.4, "ab": 0.5, "": 1e-9}
